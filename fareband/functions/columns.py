@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 INF = float("inf")
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # One integer part of a clock time, surrounding white space allowed.
 INT_PART_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -60,15 +60,19 @@ def strip_ws(c: str | Column) -> Column:
 
 
 def number_from_text(c: str | Column) -> Column:
-    """Text that reads as a finite decimal number, else NULL. Java suffixes like ``1d`` fail."""
-    t = strip_ws(col(c))
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(is_finite(v), v)
+    """Text that reads as a finite decimal number, else NULL. Java suffixes like ``1d`` fail.
+
+    The pattern admits surrounding white space, which the cast itself trims.
+    """
+    c = col(c)
+    v = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(v) != F.lit(INF), v)
 
 
 def is_true(c: str | Column) -> Column:
     """A feature flag is true only for text that reads as a number equal to 1; never NULL."""
-    return F.coalesce(number_from_text(c) == F.lit(1.0), F.lit(False))
+    c = col(c)
+    return F.coalesce(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double") == F.lit(1.0)), F.lit(False))
 
 
 def srp_rank(c: str | Column) -> Column:
@@ -89,16 +93,19 @@ def departure_minutes(c: str | Column, strict: bool = False) -> Column:
     """Minutes after midnight: hour * 60 + minute of the first two ':'-parts of the trimmed text.
 
     Seconds are ignored and no range is checked ('24:10' is 1450). With ``strict`` the text must
-    have exactly two parts, so 'HH:MM:SS' fails.
+    have exactly two parts, so 'HH:MM:SS' fails. The pattern admits white space around each part,
+    which the integer cast trims.
     """
-    parts = F.split(strip_ws(col(c)), ":")
+    parts = F.split(F.trim(col(c)), ":")
+    return departure_minutes_from_parts(parts, strict)
+
+
+def departure_minutes_from_parts(parts: Column, strict: bool = False) -> Column:
     hour, minute = F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
     ok = hour.rlike(INT_PART_PATTERN) & minute.rlike(INT_PART_PATTERN)
     if strict:
         ok = ok & (F.size(parts) == 2)
-    total = F.try_add(
-        F.try_multiply(strip_ws(hour).try_cast("long"), F.lit(60)), strip_ws(minute).try_cast("long")
-    )
+    total = F.try_add(F.try_multiply(hour.try_cast("long"), F.lit(60)), minute.try_cast("long"))
     return F.when(ok, total.try_cast("int"))
 
 
@@ -194,7 +201,7 @@ def date_from_text(c: str | Column) -> Column:
     t = col(c)
     iso = F.when(
         t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"),
-        F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")),
+        F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"),
     )
     serial = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
     serial_date = F.when(

@@ -26,27 +26,26 @@ def normalize_listings(raw: DataFrame) -> DataFrame:
     """Add the parsed fields to raw listings; raw columns stay, numbers lose their NaNs.
 
     Adds srp_rank, total_listings, ctx_rank, dep_min, the three feature flags as booleans,
-    type_category, product_key, time_key and load_factor.
+    type_category, product_key, time_key and load_factor. Derivations that build on others read
+    the earlier columns by name, so each text field is parsed once per row.
     """
     df = coerce_numerics(raw)
     ctx_rank, total = C.rank_and_total("srp_rank_text")
-    ac, seater, sleeper = C.is_true("is_ac"), C.is_true("is_seater"), C.is_true("is_sleeper")
-    category = C.type_category(seater, sleeper)
-    return df.withColumns(
+    parsed = df.withColumns(
         {
             "srp_rank": C.srp_rank("srp_rank_text"),
             "total_listings": total,
             "ctx_rank": ctx_rank,
             "dep_min": C.departure_minutes("departure_time"),
-            "is_ac": ac,
-            "is_seater": seater,
-            "is_sleeper": sleeper,
-            "type_category": category,
-            "product_key": C.product_key(ac, category),
+            "is_ac": C.is_true("is_ac"),
+            "is_seater": C.is_true("is_seater"),
+            "is_sleeper": C.is_true("is_sleeper"),
             "time_key": C.time_key("departure_time"),
             "load_factor": C.load_factor("total_seats", "available_seats"),
         }
     )
+    typed = parsed.withColumn("type_category", C.type_category(F.col("is_seater"), F.col("is_sleeper")))
+    return typed.withColumn("product_key", C.product_key(F.col("is_ac"), F.col("type_category")))
 
 
 def normalized_table(raw: DataFrame) -> DataFrame:
