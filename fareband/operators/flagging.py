@@ -153,6 +153,14 @@ def severity_rank(c: str | Column) -> Column:
     return out
 
 
+def severity_name(rank: Column) -> Column:
+    """The severity named by :func:`severity_rank`; NULL for NULL."""
+    out = None
+    for i, name in enumerate(SEVERITY_ORDER, start=1):
+        out = F.when(rank == i, F.lit(name)) if out is None else out.when(rank == i, F.lit(name))
+    return out
+
+
 def is_critical(c: str | Column = "severity") -> Column:
     return C.col(c) == F.lit("CRITICAL")
 
