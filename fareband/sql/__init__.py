@@ -25,5 +25,5 @@ def load(name: str) -> str:
 
 def available() -> list[str]:
     """Names of complete statements (include-only fragments are skipped)."""
-    fragments = {"normalized_listings", "matched_pairs", "flagged_rows"}
+    fragments = {"normalized_listings", "matched_pairs", "flagged_rows", "feed_parsed"}
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem not in fragments)

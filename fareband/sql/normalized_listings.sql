@@ -2,7 +2,7 @@
 normalized_listings AS (
   SELECT
     source_row_id, operator, route_number, departure_date, departure_time, bus_type,
-    srp_rank_text, extracted_at, ingested_at,
+    srp_rank_text, extracted_at, ingested_at, is_ac AS is_ac_raw, is_seater AS is_seater_raw, is_sleeper AS is_sleeper_raw,
     TRY_CAST(NULLIF(regexp_extract(srp_rank_text, '([0-9]+)/', 1), '') AS INTEGER) AS srp_rank,
     CASE WHEN regexp_matches(srp_rank_text, '[0-9]+/[0-9]+')
          THEN TRY_CAST(regexp_extract(srp_rank_text, '([0-9]+)/([0-9]+)', 2) AS INTEGER) END AS total_listings,
