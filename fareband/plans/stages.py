@@ -98,7 +98,10 @@ def daily_pricing_run(spark: SparkSession, raw: DataFrame, feed: DataFrame, stor
     store.write(run_id, "feed_quarantine", rejected)
     accepted = spark.read.parquet(store.run_path(run_id, "feed_accepted"))
     combined = raw.unionByName(feed_ops.feed_as_listings(accepted))
-    normalized = normalize.normalize_listings(combined)
+    # Normalise once and read the typed table back: the match and the flag context both scan it,
+    # and Parquet then serves each scan only the columns it needs.
+    store.write(run_id, "normalized", normalize.normalize_listings(combined))
+    normalized = spark.read.parquet(store.run_path(run_id, "normalized"))
 
     pairs, summary = matching.match(normalized, match_cfg)
     store.write(run_id, "comparables", conform(pairs, S.COMPARABLES))

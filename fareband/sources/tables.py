@@ -25,6 +25,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer splits than the session has cores.
+
+    A small input stored as one row group is read by one task, and everything before the first
+    shuffle (all the text parsing) would run on one core. Large inputs already have many splits
+    and pass through untouched. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw listing snapshots with the declared schema.
 
@@ -32,7 +45,7 @@ def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     scan. A file without ``source_row_id`` gets one from its row position.
     """
     if fmt == "parquet":
-        return spark.read.schema(S.LISTINGS).parquet(path)
+        return spread(spark.read.schema(S.LISTINGS).parquet(path))
     if fmt != "csv":
         raise ValueError(f"unsupported listings format: {fmt}")
     text = spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -55,7 +68,7 @@ def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The partner feed: every value text, exactly as delivered."""
-    return spark.read.schema(S.LISTING_FEED).parquet(path)
+    return spread(spark.read.schema(S.LISTING_FEED).parquet(path))
 
 
 def read_operators(spark: SparkSession, path: str) -> DataFrame:
