@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareband.functions import columns as C
+from fareband.operators.quantiles import exact_percentiles
 
 DEPARTURE_KEY = ["operator", "route_number", "departure_date", "departure_time"]
 
@@ -120,14 +121,13 @@ def lateness_seconds() -> F.Column:
 
 def late_snapshot_report(raw: DataFrame, late_after_hours: float = 6.0) -> DataFrame:
     """Per UTC day of arrival: rows, late rows (lateness above the bound) and lateness figures."""
-    lat = lateness_seconds()
-    late = lat > F.lit(late_after_hours * 3600.0)
-    g = raw.groupBy(C.utc_date("ingested_at").alias("ingest_date")).agg(
+    rows = raw.select(C.utc_date("ingested_at").alias("ingest_date"), lateness_seconds().alias("lat"))
+    late = F.col("lat") > F.lit(late_after_hours * 3600.0)
+    g = rows.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),
-        F.max(lat).alias("max_lateness_s"),
-        F.percentile(lat, 0.99).alias("p99_lateness_s"),
-    )
+        F.max("lat").alias("max_lateness_s"),
+    ).join(exact_percentiles(rows, ["ingest_date"], "lat", {"p99_lateness_s": 0.99}), "ingest_date", "left")
     return g.select(
         "ingest_date", F.col("rows").cast("long"), F.col("late_rows").cast("long"),
         (F.col("late_rows") / F.col("rows") * F.lit(100.0)).alias("late_pct"),
@@ -141,9 +141,12 @@ def load_by_lead_time(normalized: DataFrame, focal: str) -> DataFrame:
     finite = F.when(C.is_finite("load_factor"), F.col("load_factor"))
     rows = normalized.select(C.side("operator", focal).alias("side"), days.alias("days_before"),
                              finite.alias("lf")).where(F.col("days_before").isNotNull())
-    return rows.groupBy("side", "days_before").agg(
+    keys = ["side", "days_before"]
+    g = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count("lf").cast("long").alias("with_load"),
         F.avg("lf").alias("mean_load"),
-        F.median("lf").cast("double").alias("median_load"),
     )
+    med = exact_percentiles(rows, keys, "lf", {"median_load": 0.5})
+    return g.join(med, keys, "left").select(*keys, "rows", "with_load", "mean_load",
+                                            F.col("median_load").cast("double"))

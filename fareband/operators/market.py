@@ -10,6 +10,7 @@ from fareband.functions import columns as C
 from fareband.operators.matching import (
     BLOCK, POOL, comparable_pairs, competitor_pool, focal_listings,
 )
+from fareband.operators.quantiles import exact_percentiles
 
 
 def competitor_price_index(normalized: DataFrame, peers: DataFrame, focal: str) -> DataFrame:
@@ -21,9 +22,11 @@ def competitor_price_index(normalized: DataFrame, peers: DataFrame, focal: str)
     g = both.groupBy(*BLOCK).agg(
         F.count_if(F.col("is_focal") == 1).alias("focal_rows"),
         F.count_if(F.col("is_focal") == 0).alias("competitor_listings"),
-        F.median(F.when(F.col("is_focal") == 1, F.col("price"))).alias("focal_median"),
-        F.median(F.when(F.col("is_focal") == 0, F.col("price"))).alias("competitor_median"),
     )
+    med = exact_percentiles(both, [*BLOCK, "is_focal"], "price", {"m": 0.5})
+    fm = med.where(F.col("is_focal") == 1).select(*BLOCK, F.col("m").alias("focal_median"))
+    cm = med.where(F.col("is_focal") == 0).select(*BLOCK, F.col("m").alias("competitor_median"))
+    g = g.join(fm, BLOCK, "left").join(cm, BLOCK, "left")
     return g.select(
         *BLOCK, F.col("focal_rows").cast("long"), F.col("competitor_listings").cast("long"),
         F.col("focal_median").cast("double"), F.col("competitor_median").cast("double"),
@@ -42,13 +45,12 @@ def _market_rows(normalized: DataFrame) -> DataFrame:
 def operator_price_positioning(normalized: DataFrame, operators: DataFrame) -> DataFrame:
     """Per operator: median ratio of its prices to the (route, date, product) market median."""
     rows = _market_rows(normalized)
-    market = rows.groupBy(*BLOCK).agg(F.median("price").alias("market_median"))
+    market = exact_percentiles(rows, BLOCK, "price", {"market_median": 0.5})
     ratios = rows.join(market, BLOCK).withColumn("ratio", F.col("price") / F.col("market_median"))
     per_op = ratios.groupBy("operator").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.median("ratio").alias("median_ratio"),
         F.avg((F.col("ratio") > 1).cast("double")).alias("share_above"),
-    )
+    ).join(exact_percentiles(ratios, ["operator"], "ratio", {"median_ratio": 0.5}), "operator", "left")
     seg = operators.select("operator", "segment")
     return per_op.join(seg, "operator", "left").select(
         "operator", "segment", F.col("rows").cast("long"), F.col("median_ratio").cast("double"),
@@ -60,12 +62,21 @@ def segment_price_summary(normalized: DataFrame, operators: DataFrame) -> DataFr
     """Median price and rating by operator segment and product; unmatched operators in segment NULL."""
     seg = operators.select("operator", "segment")
     j = normalized.join(seg, "operator", "left")
-    return j.groupBy("segment", "product_key").agg(
+    keys = ["segment", "product_key"]
+    counts = j.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct("operator").cast("long").alias("operators_seen"),
-        F.median("price").cast("double").alias("median_price"),
-        F.median("rating").cast("double").alias("median_rating"),
     )
+    prices = exact_percentiles(j, keys, "price", {"median_price": 0.5})
+    ratings = exact_percentiles(j, keys, "rating", {"median_rating": 0.5})
+    out = counts.alias("c")
+    for extra in (prices, ratings):
+        e = extra.alias("e")
+        out = out.join(e, F.col("c.segment").eqNullSafe(F.col("e.segment"))
+                       & (F.col("c.product_key") == F.col("e.product_key")), "left").select(
+            "c.*", *[F.col(f"e.{x}") for x in extra.columns if x not in keys]).alias("c")
+    return out.select("segment", "product_key", "rows", "operators_seen",
+                      F.col("median_price").cast("double"), F.col("median_rating").cast("double"))
 
 
 def route_competition(normalized: DataFrame, peers: DataFrame, focal: str) -> DataFrame:
@@ -91,7 +102,7 @@ def price_outliers(normalized: DataFrame, factor: float = 3.0) -> DataFrame:
     """Snapshots priced above factor x or below 1/factor of their (route, date, product) median."""
     rows = normalized.where(
         F.col("route_number").isNotNull() & F.col("departure_date").isNotNull() & F.col("price").isNotNull())
-    med = rows.groupBy(*BLOCK).agg(F.median("price").alias("group_median"))
+    med = exact_percentiles(rows, BLOCK, "price", {"group_median": 0.5})
     j = rows.join(med, BLOCK)
     m, p = F.col("group_median"), F.col("price")
     return j.where((p > m * F.lit(factor)) | (p < m / F.lit(factor))).select(
