@@ -31,17 +31,17 @@ FLAG_COLUMNS = [
 SEVERITY_ORDER = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
 
 
-def departure_context(normalized: DataFrame, focal: str) -> DataFrame:
+def departure_context(normalized: DataFrame, focal: str, scope: tuple[str, ...] = ()) -> DataFrame:
     """The best-ranked focal snapshot per (route, date, raw departure time), whatever its product.
 
     Its load factor, seats and 'rank/total' describe the departure for flagging.
     """
     rows = focal_listings(normalized, focal)
-    keys = ["route_number", "departure_date", "departure_time"]
-    return best_row_per_key(rows, keys, best_ranked_order()).select(*CONTEXT_COLUMNS)
+    keys = [*scope, "route_number", "departure_date", "departure_time"]
+    return best_row_per_key(rows, keys, best_ranked_order()).select(*scope, *CONTEXT_COLUMNS)
 
 
-def attach_context(summary: DataFrame, context: DataFrame) -> DataFrame:
+def attach_context(summary: DataFrame, context: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Left join on route, date and 'HH:MM' time key, NULLs equal.
 
     Context is one row per raw time but joins on the time key, so times differing only in seconds
@@ -49,6 +49,7 @@ def attach_context(summary: DataFrame, context: DataFrame) -> DataFrame:
     """
     s = summary.withColumn("time_key", C.time_key("departure_time")).alias("s")
     c = context.select(
+        *[F.col(k).alias(f"c_{k}") for k in scope],
         F.col("source_row_id").alias("ctx_source_row_id"),
         F.col("route_number").alias("c_route"),
         F.col("departure_date").alias("c_date"),
@@ -60,10 +61,12 @@ def attach_context(summary: DataFrame, context: DataFrame) -> DataFrame:
         & s["departure_date"].eqNullSafe(c["c_date"])
         & s["time_key"].eqNullSafe(c["c_time_key"])
     )
-    return s.join(c, cond, "left").drop("c_route", "c_date", "c_time_key")
+    for k in scope:
+        cond = cond & s[k].eqNullSafe(c[f"c_{k}"])
+    return s.join(c, cond, "left").drop("c_route", "c_date", "c_time_key", *[f"c_{k}" for k in scope])
 
 
-def rank_cutoffs(joined: DataFrame, share: float) -> DataFrame:
+def rank_cutoffs(joined: DataFrame, share: float, scope: tuple[str, ...] = ()) -> DataFrame:
     """Per (route, date) without NULLs: the first non-NULL context total in row order, x share.
 
     Row order is (source_row_id, ctx_source_row_id). Written as a first-row-per-key selection,
@@ -74,21 +77,22 @@ def rank_cutoffs(joined: DataFrame, share: float) -> DataFrame:
         & F.col("total_listings").isNotNull()
     )
     first = best_row_per_key(
-        keyed.select("route_number", "departure_date", "total_listings", "source_row_id", "ctx_source_row_id"),
-        ["route_number", "departure_date"],
+        keyed.select(*scope, "route_number", "departure_date", "total_listings", "source_row_id",
+                     "ctx_source_row_id"),
+        [*scope, "route_number", "departure_date"],
         [F.col("source_row_id").asc(), F.col("ctx_source_row_id").asc_nulls_last()],
     )
     return first.select(
-        "route_number", "departure_date",
+        *scope, "route_number", "departure_date",
         F.col("total_listings").alias("cutoff_total"),
         (F.col("total_listings") * F.lit(float(share))).alias("rank_cutoff"),
     )
 
 
-def with_top_rank(joined: DataFrame, share: float) -> DataFrame:
+def with_top_rank(joined: DataFrame, share: float, scope: tuple[str, ...] = ()) -> DataFrame:
     """is_top_rank: the context rank is within the route-day cutoff; false if either is missing."""
-    cut = rank_cutoffs(joined, share)
-    out = joined.join(cut, ["route_number", "departure_date"], "left")
+    cut = rank_cutoffs(joined, share, scope)
+    out = joined.join(cut, [*scope, "route_number", "departure_date"], "left")
     return out.withColumn(
         "is_top_rank", F.coalesce(F.col("ctx_rank") <= F.col("rank_cutoff"), F.lit(False))
     )
@@ -137,11 +141,12 @@ def apply_rules(df: DataFrame, cfg: FlagConfig) -> DataFrame:
     )
 
 
-def flag_prices(summary: DataFrame, normalized: DataFrame, focal: str, cfg: FlagConfig) -> DataFrame:
+def flag_prices(summary: DataFrame, normalized: DataFrame, focal: str, cfg: FlagConfig,
+                scope: tuple[str, ...] = ()) -> DataFrame:
     """The flagging stage: context, top rank and band rules for every summary row."""
-    joined = attach_context(summary, departure_context(normalized, focal))
-    ranked = with_top_rank(joined, cfg.top_rank_share)
-    return apply_rules(ranked, cfg).select(*FLAG_COLUMNS)
+    joined = attach_context(summary, departure_context(normalized, focal, scope), scope)
+    ranked = with_top_rank(joined, cfg.top_rank_share, scope)
+    return apply_rules(ranked, cfg).select(*scope, *FLAG_COLUMNS)
 
 
 def severity_rank(c: str | Column) -> Column:

@@ -72,19 +72,21 @@ def best_ranked_order() -> list[Column]:
     return [F.col("srp_rank").asc_nulls_last(), F.col("source_row_id").asc()]
 
 
-def dedup_competitors(df: DataFrame) -> DataFrame:
+def dedup_competitors(df: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One snapshot per (operator, route, date, raw departure time): the best-ranked one.
 
     Product is not part of the key. Apply the review floor first; the order changes the result.
+    ``scope`` names extra key columns that split the data into independent runs (every operator
+    here takes it), such as the replay day of a backfill.
     """
-    keys = ["operator", "route_number", "departure_date", "departure_time"]
+    keys = [*scope, "operator", "route_number", "departure_date", "departure_time"]
     return best_row_per_key(df, keys, best_ranked_order())
 
 
-def competitor_pool(normalized: DataFrame, cfg: MatchConfig) -> DataFrame:
+def competitor_pool(normalized: DataFrame, cfg: MatchConfig, scope: tuple[str, ...] = ()) -> DataFrame:
     """Qualified, deduplicated competitor listings: the peers every focal row is matched against."""
     comps = qualified_competitors(competitor_listings(normalized, cfg.focal), cfg.min_reviews)
-    return dedup_competitors(comps)
+    return dedup_competitors(comps, scope)
 
 
 def _bucket_width(cfg: MatchConfig) -> int:
@@ -99,7 +101,8 @@ def _null_safe_block(left: DataFrame, right: DataFrame, keys: list[str]) -> Colu
     return cond
 
 
-def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig) -> DataFrame:
+def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig,
+                     scope: tuple[str, ...] = ()) -> DataFrame:
     """Every focal row paired with each comparable peer.
 
     Same route, date and product (NULL matches NULL); |departure minute difference| <= window
@@ -110,7 +113,7 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig) -> Da
     f = (
         focal.where(F.col("dep_min").isNotNull())
         .select(
-            "source_row_id", *BLOCK, "srp_rank", "departure_time", "bus_type", "price", "rating",
+            *scope, "source_row_id", *BLOCK, "srp_rank", "departure_time", "bus_type", "price", "rating",
             "reviews", "dep_min", "duration_min",
             F.explode(
                 F.array(*[F.floor(F.col("dep_min") / width) + d for d in (-1, 0, 1)])
@@ -121,7 +124,7 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig) -> Da
     p = (
         peers.where(F.col("dep_min").isNotNull())
         .select(
-            F.col("source_row_id").alias("peer_source_row_id"), *BLOCK,
+            *scope, F.col("source_row_id").alias("peer_source_row_id"), *BLOCK,
             F.col("operator").alias("peer_operator"), F.col("bus_type").alias("peer_bus_type"),
             F.col("srp_rank").alias("peer_srp_rank"),
             F.col("departure_time").alias("peer_departure_time"),
@@ -132,9 +135,9 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig) -> Da
         )
         .alias("p")
     )
-    cond = _null_safe_block(f, p, BLOCK) & (f["time_bucket"] == p["time_bucket"])
+    cond = _null_safe_block(f, p, [*scope, *BLOCK]) & (f["time_bucket"] == p["time_bucket"])
     pairs = f.join(p, cond, "inner").select(
-        F.col("f.source_row_id"), F.col("p.peer_source_row_id"),
+        *[F.col(f"f.{k}").alias(k) for k in scope], F.col("f.source_row_id"), F.col("p.peer_source_row_id"),
         *[F.col(f"f.{k}").alias(k) for k in BLOCK],
         F.col("f.srp_rank"), F.col("f.departure_time"), F.col("f.bus_type"), F.col("f.price"),
         F.col("f.rating"), F.col("f.reviews"), F.col("p.peer_operator"), F.col("p.peer_bus_type"),
@@ -148,7 +151,7 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig) -> Da
         (F.col("dep_delta") <= F.lit(int(cfg.dep_window_min)))
         & (F.col("duration_delta") <= F.lit(float(cfg.duration_tolerance_min)))
         & (F.col("rating_delta") <= F.lit(float(cfg.rating_window)))
-    ).select(*PAIR_COLUMNS)
+    ).select(*scope, *PAIR_COLUMNS)
 
 
 def exact_mean(c: str | Column) -> Column:
@@ -161,7 +164,7 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(total, F.count(C.col(c)).cast("double"))
 
 
-def peer_pool_stats(pairs: DataFrame) -> DataFrame:
+def peer_pool_stats(pairs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per pool (route, date, raw focal time, product) without NULL parts.
 
     pairs: rows; pool_size: non-NULL peer prices; peer_median (exact, interpolated) and peer_mean
@@ -169,7 +172,7 @@ def peer_pool_stats(pairs: DataFrame) -> DataFrame:
     """
     keyed = pairs.where(F.col("route_number").isNotNull() & F.col("departure_date").isNotNull()
                         & F.col("departure_time").isNotNull() & F.col("product_key").isNotNull())
-    return keyed.groupBy(*POOL).agg(
+    return keyed.groupBy(*scope, *POOL).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count("peer_price").alias("pool_size"),
         C.round_half_even(F.median("peer_price"), 2).alias("peer_median"),
@@ -179,7 +182,7 @@ def peer_pool_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
-def price_summary(focal: DataFrame, pool_stats: DataFrame) -> DataFrame:
+def price_summary(focal: DataFrame, pool_stats: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per focal row: its pool's statistics and its price gap to the peer median.
 
     Two snapshots of one departure share a pool, so each peer is counted once per snapshot.
@@ -187,7 +190,7 @@ def price_summary(focal: DataFrame, pool_stats: DataFrame) -> DataFrame:
     the rounded difference; signed infinity over a zero median.
     """
     stats = pool_stats.drop("pairs")
-    s = focal.join(stats, POOL, "left")
+    s = focal.join(stats, [*scope, *POOL], "left")
     diff = C.round_half_even(F.col("price") - F.col("peer_median"), 2)
     return (
         s.withColumn("pool_size", F.coalesce(F.col("pool_size"), F.lit(0)).cast("long"))
@@ -196,12 +199,13 @@ def price_summary(focal: DataFrame, pool_stats: DataFrame) -> DataFrame:
             "price_diff_pct",
             C.round_half_even(C.safe_div(F.col("price_diff"), F.col("peer_median")) * F.lit(100.0), 1),
         )
-        .select(*SUMMARY_COLUMNS)
+        .select(*scope, *SUMMARY_COLUMNS)
     )
 
 
-def match(normalized: DataFrame, cfg: MatchConfig) -> tuple[DataFrame, DataFrame]:
+def match(normalized: DataFrame, cfg: MatchConfig,
+          scope: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The matching stage on normalised listings: (comparable pairs, price summary)."""
     focal = focal_listings(normalized, cfg.focal)
-    pairs = comparable_pairs(focal, competitor_pool(normalized, cfg), cfg)
-    return pairs, price_summary(focal, peer_pool_stats(pairs))
+    pairs = comparable_pairs(focal, competitor_pool(normalized, cfg, scope), cfg, scope)
+    return pairs, price_summary(focal, peer_pool_stats(pairs, scope), scope)

@@ -1,4 +1,19 @@
-"""Replaying the flagging as it would have run on each past day."""
+"""Replaying the flagging as it would have run on each past day, as one distributed job.
+
+Every flag of a (route, departure date) group depends only on that group's snapshots: pairs,
+pools, departure context and rank cutoff all stay inside it. So the flags a group had on day d are
+the flags over its snapshots extracted by its latest extraction day v <= d, and they only change on
+days when the group received snapshots. The replay therefore
+
+1. copies each snapshot once for every extraction day of its group at or after its own
+   (a group has a handful of such days), tagging the copy with that ``as_of`` day;
+2. runs the normal match and flag operators once, with ``as_of`` as an extra key (``scope``), so
+   every replay day is an independent run inside the same job;
+3. counts each group's flags per version and carries each version forward over the days until the
+   group's next version, then sums the groups per day.
+
+This equals running the flag stage separately for every day, without one job per day.
+"""
 
 from __future__ import annotations
 
@@ -12,49 +27,100 @@ from fareband.functions import columns as C
 from fareband.operators import flagging, matching, normalize
 
 BACKFILL_COLUMNS = ["as_of", "focal_rows", "with_comparables", "flagged", "too_high", "too_low", "critical"]
+GROUP = ["route_number", "departure_date"]
+COUNTS = BACKFILL_COLUMNS[1:]
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def group_versions(raw: DataFrame) -> DataFrame:
+    """Per (route, date) group: its sorted distinct extraction days (a bounded, small array)."""
+    return raw.groupBy(*GROUP).agg(F.array_sort(F.collect_set(C.utc_date("extracted_at"))).alias("versions"))
 
 
-def day_counts(flags: DataFrame, as_of: _dt.date) -> DataFrame:
+def replay_rows(raw: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each snapshot once per extraction day of its group at or after its own, as ``as_of``."""
+    day = C.utc_date("extracted_at")
+    r = raw.withColumn("_day", day)
+    v = versions.select(*[F.col(k).alias(f"_v_{k}") for k in GROUP], "versions")
+    cond = F.col("route_number").eqNullSafe(F.col("_v_route_number")) & F.col("departure_date").eqNullSafe(
+        F.col("_v_departure_date"))
+    joined = r.join(v, cond, "inner")
+    return joined.select(
+        *raw.columns, F.explode(F.filter("versions", lambda x: x >= F.col("_day"))).alias("as_of"))
+
+
+def flag_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
     flagged = F.col("flag") == "FLAGGED"
-    return flags.agg(
-        F.count(F.lit(1)).cast("long").alias("focal_rows"),
-        F.count_if(F.col("flag") != "NO COMPARABLES").cast("long").alias("with_comparables"),
-        F.count_if(flagged).cast("long").alias("flagged"),
-        F.count_if(flagged & (F.col("direction") == "TOO HIGH")).cast("long").alias("too_high"),
-        F.count_if(flagged & (F.col("direction") == "TOO LOW")).cast("long").alias("too_low"),
-        F.count_if(F.col("severity") == "CRITICAL").cast("long").alias("critical"),
-    ).withColumn("as_of", F.lit(as_of).cast("date"))
+    return flags.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("focal_rows"),
+        F.count_if(F.col("flag") != "NO COMPARABLES").alias("with_comparables"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if(flagged & (F.col("direction") == "TOO HIGH")).alias("too_high"),
+        F.count_if(flagged & (F.col("direction") == "TOO LOW")).alias("too_low"),
+        F.count_if(F.col("severity") == "CRITICAL").alias("critical"),
+    )
+
+
+def daily_flag_counts(raw: DataFrame, match_cfg: MatchConfig = MatchConfig(),
+                      flag_cfg: FlagConfig = FlagConfig()) -> DataFrame:
+    """One row per UTC day from the first to the last extraction day, with that day's flag counts."""
+    versions = group_versions(raw)
+    n = normalize.normalize_listings(replay_rows(raw, versions))
+    scope = ("as_of",)
+    _, summary = matching.match(n, match_cfg, scope)
+    flags = flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg, scope)
+    per_version = flag_counts(flags, ["as_of", *GROUP])
+
+    last_day = raw.agg(F.max(C.utc_date("extracted_at")).alias("last_day"))
+    # Each version holds from its day until the day before the group's next version.
+    spans = versions.crossJoin(F.broadcast(last_day)).select(
+        *GROUP, F.posexplode("versions").alias("i", "as_of"), "versions", "last_day",
+    ).select(
+        *GROUP, "as_of",
+        F.coalesce(F.date_sub(F.try_element_at("versions", F.col("i") + 2), 1), F.col("last_day")).alias("until"),
+    )
+    pv = per_version.alias("pv")
+    sp = spans.alias("sp")
+    cond = _null_safe(pv, sp, GROUP) & (F.col("pv.as_of") == F.col("sp.as_of"))
+    carried = pv.join(sp, cond, "inner").select(
+        F.explode(F.sequence(F.col("pv.as_of"), F.col("sp.until"))).alias("day"),
+        *[F.col(f"pv.{c}") for c in COUNTS],
+    )
+    per_day = carried.groupBy("day").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    bounds = raw.agg(F.min(C.utc_date("extracted_at")).alias("lo"), F.max(C.utc_date("extracted_at")).alias("hi"))
+    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    return days.join(per_day, "day", "left").select(
+        F.col("day").alias("as_of"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTS])
 
 
 def flag_backfill(spark: SparkSession, raw: DataFrame, out_path: str,
                   match_cfg: MatchConfig = MatchConfig(), flag_cfg: FlagConfig = FlagConfig(),
                   days: list[_dt.date] | None = None) -> DataFrame:
-    """For each UTC day d, flag the snapshots extracted before d + 1 day and count the result.
+    """Write the daily counts as one ``as_of`` partition per day and return the stored table.
 
-    Each day is its own distributed job over the snapshots known by then, written as one
-    ``as_of`` partition with dynamic overwrite, so rerunning a day replaces only that day. With
-    ``days`` unset, every day from the first to the last extraction day is run. Returns the
-    stored table.
+    With dynamic partition overwrite, rerunning with ``days`` replaces only those days' partitions.
     """
-    if days is None:
-        # Two scalars: the first and last extraction day.
-        bounds = raw.agg(F.min(C.utc_date("extracted_at")).alias("lo"),
-                         F.max(C.utc_date("extracted_at")).alias("hi")).first()
-        if bounds["lo"] is None:
-            days = []
-        else:
-            span = (bounds["hi"] - bounds["lo"]).days
-            days = [bounds["lo"] + _dt.timedelta(days=i) for i in range(span + 1)]
-    for day in days:
-        cutoff = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), tzinfo=_dt.timezone.utc)
-        known = raw.where(F.unix_micros("extracted_at") < F.lit(int(cutoff.timestamp() * 1_000_000)))
-        n = normalize.normalize_listings(known)
-        _, summary = matching.match(n, match_cfg)
-        flags = flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg)
-        (day_counts(flags, day).select(*BACKFILL_COLUMNS).coalesce(1).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("as_of").parquet(out_path))
-    if not days:
-        return spark.createDataFrame([], "as_of date, focal_rows long, with_comparables long, "
-                                     "flagged long, too_high long, too_low long, critical long")
-    return spark.read.parquet(out_path).select(*BACKFILL_COLUMNS)
+    counts = daily_flag_counts(raw, match_cfg, flag_cfg)
+    if days is not None:
+        counts = counts.where(F.col("as_of").isin([F.lit(d) for d in days]))
+    (counts.select(*BACKFILL_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("as_of").parquet(out_path))
+    stored = spark.read.parquet(out_path)
+    return stored.select(F.col("as_of").cast("date").alias("as_of"), *COUNTS)
+
+
+def flag_counts_on(raw: DataFrame, day: _dt.date, match_cfg: MatchConfig = MatchConfig(),
+                   flag_cfg: FlagConfig = FlagConfig()) -> DataFrame:
+    """The flag counts of one day computed directly: flag the snapshots extracted before day + 1."""
+    cutoff = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), tzinfo=_dt.timezone.utc)
+    known = raw.where(F.unix_micros("extracted_at") < F.lit(int(cutoff.timestamp() * 1_000_000)))
+    n = normalize.normalize_listings(known)
+    _, summary = matching.match(n, match_cfg)
+    flags = flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg)
+    return flag_counts(flags.withColumn("as_of", F.lit(day).cast("date")), ["as_of"])
