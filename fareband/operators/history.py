@@ -7,11 +7,12 @@ takes its place in event order, not arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareband.functions import columns as C
 from fareband.operators.quantiles import exact_percentiles
+from fareband.operators.ranking import with_key_sequence
 
 DEPARTURE_KEY = ["operator", "route_number", "departure_date", "departure_time"]
 
@@ -53,25 +54,23 @@ def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
                          F.col("snapshots").cast("long"))
 
 
-def _event_order() -> Window:
-    return Window.partitionBy(*DEPARTURE_KEY).orderBy("extracted_at", "source_row_id")
+EVENT_ORDER = ["extracted_at", "source_row_id"]
 
 
-def departure_price_history(normalized: DataFrame) -> DataFrame:
-    """Each snapshot's place in its departure's sequence and its price change since the previous one.
+def _sequenced(df: DataFrame, lag_cols: list[str]) -> DataFrame:
+    """Snapshots numbered in event order per departure listing, with the previous values.
 
-    A departure has a handful of snapshots, so the window partitions stay small.
+    Uses a range-partitioned sequence instead of one window per key, so a departure key holding a
+    large share of the rows is still spread over many tasks.
     """
-    w = _event_order()
-    prev = F.lag("price").over(w)
-    h = normalized.select(
-        "source_row_id", "price", "departure_date", "extracted_at",
-        F.row_number().over(w).cast("int").alias("snapshot_no"),
-        prev.alias("prev_price"),
-        (F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy(*DEPARTURE_KEY))).alias("is_last"),
-    )
+    return with_key_sequence(df, DEPARTURE_KEY, EVENT_ORDER, lag_cols)
+
+
+def departure_price_history(normalized: DataFrame) -> DataFrame:
+    """Each snapshot's place in its departure's sequence and its price change since the previous one."""
+    h = _sequenced(normalized.select(*DEPARTURE_KEY, *EVENT_ORDER, "price"), ["price"])
     return h.select(
-        "source_row_id", "snapshot_no",
+        "source_row_id", F.col("seq_no").alias("snapshot_no"),
         F.date_diff(F.col("departure_date"), C.utc_date("extracted_at")).cast("int").alias("days_before"),
         "price", "prev_price",
         (F.col("price") - F.col("prev_price")).alias("price_change"),
@@ -83,33 +82,24 @@ def departure_price_history(normalized: DataFrame) -> DataFrame:
 
 def snapshot_rank_movement(normalized: DataFrame, focal: str) -> DataFrame:
     """How a focal departure's search rank moves between consecutive snapshots."""
-    w = _event_order()
-    f = normalized.where(F.col("operator") == F.lit(focal))
-    moved = f.select(
-        "source_row_id", "srp_rank", "total_listings", "price",
-        F.lag("srp_rank").over(w).alias("prev_rank"),
-        F.lag("total_listings").over(w).alias("prev_total"),
-        F.lag("price").over(w).alias("prev_price"),
-        F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1)
+    f = normalized.where(F.col("operator") == F.lit(focal)).select(
+        *DEPARTURE_KEY, *EVENT_ORDER, "srp_rank", "total_listings", "price")
+    moved = _sequenced(f, ["srp_rank", "total_listings", "price"]).where(F.col("seq_no") > 1)
     return moved.select(
-        "source_row_id", F.col("prev_rank").cast("int"), F.col("srp_rank").cast("int"),
-        (F.col("srp_rank") - F.col("prev_rank")).cast("int").alias("rank_change"),
+        "source_row_id", F.col("prev_srp_rank").cast("int").alias("prev_rank"), F.col("srp_rank").cast("int"),
+        (F.col("srp_rank") - F.col("prev_srp_rank")).cast("int").alias("rank_change"),
         (F.col("price") - F.col("prev_price")).alias("price_change"),
-        (F.col("total_listings") == F.col("prev_total")).alias("same_total"),
+        (F.col("total_listings") == F.col("prev_total_listings")).alias("same_total"),
     )
 
 
 def price_change_alerts(normalized: DataFrame, focal: str, threshold_pct: float = 20.0) -> DataFrame:
     """Focal snapshots whose price moved more than ``threshold_pct`` since the previous snapshot."""
-    w = _event_order()
-    f = normalized.where(F.col("operator") == F.lit(focal)).select(
-        "source_row_id", "route_number", "departure_date", "departure_time", "extracted_at", "price",
-        F.lag("price").over(w).alias("prev_price"),
-    )
+    f = normalized.where(F.col("operator") == F.lit(focal)).select(*DEPARTURE_KEY, *EVENT_ORDER, "price")
+    seq = _sequenced(f, ["price"])
     pct = F.when(F.col("prev_price") != 0,
                  (F.col("price") - F.col("prev_price")) / F.col("prev_price") * F.lit(100.0))
-    return f.withColumn("price_change_pct", pct).where(
+    return seq.withColumn("price_change_pct", pct).where(
         F.abs(F.col("price_change_pct")) > F.lit(threshold_pct)).select(
         "source_row_id", "route_number", "departure_date", "departure_time", "extracted_at",
         "prev_price", "price", "price_change_pct")

@@ -31,3 +31,50 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_key_sequence(df: DataFrame, keys: list[str], order: list[str], lag_cols: list[str],
+                      partitions: int | None = None) -> DataFrame:
+    """Per key in ``order``: ``seq_no`` (1..), ``prev_<c>`` for each lag column, and ``is_last``.
+
+    The same as ``row_number``, ``lag`` and a last-row test over a window partitioned by ``keys``,
+    but a key that holds a large share of the rows is not sorted in one task. Rows are
+    range-partitioned on (keys, order), so a hot key spans several contiguous partitions; each
+    partition numbers its own pieces, and a small table with one row per (partition, key) piece
+    carries the offsets and the last values across piece boundaries. ``order`` must make rows of a
+    key unique. NULL keys form their own groups.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(c).asc() for c in order]]
+    ranged = df.repartitionByRange(parts, *sort_cols).withColumn("_piece", F.spark_partition_id())
+    local_w = Window.partitionBy("_piece", *keys).orderBy(*order)
+    local = ranged.withColumns({
+        "_rn": F.row_number().over(local_w),
+        **{f"_lag_{c}": F.lag(c).over(local_w) for c in lag_cols},
+    })
+    pieces = local.groupBy("_piece", *keys).agg(
+        F.max("_rn").alias("_n"),
+        F.max_by(F.struct(*lag_cols), F.struct(*order)).alias("_last"),
+    )
+    # One row per piece of a key: at most ``parts`` rows per key, so this window stays small.
+    piece_w = Window.partitionBy(*keys).orderBy("_piece")
+    carried = pieces.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_piece").alias("_k_piece"), "_n",
+        F.coalesce(F.sum("_n").over(piece_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(piece_w).alias("_prev_last"),
+        F.lead("_piece").over(piece_w).isNull().alias("_final_piece"),
+    )
+    cond = local["_piece"] == carried["_k_piece"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(carried[f"_k_{k}"])
+    joined = local.join(carried, cond, "inner")
+    out = joined.withColumns({
+        "seq_no": (F.col("_offset") + F.col("_rn")).cast("int"),
+        **{f"prev_{c}": F.when(F.col("_rn") == 1, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
+           for c in lag_cols},
+        "is_last": F.col("_final_piece") & (F.col("_rn") == F.col("_n")),
+    })
+    helpers = ["_piece", "_rn", "_n", "_last", "_offset", "_prev_last", "_final_piece", "_k_piece",
+               *[f"_k_{k}" for k in keys], *[f"_lag_{c}" for c in lag_cols]]
+    return out.drop(*[h for h in helpers if h in out.columns])

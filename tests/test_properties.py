@@ -147,3 +147,22 @@ def test_global_position_numbers_rows_in_order(spark):
     by_pos = sorted(out, key=lambda r: r.pos)
     assert [r.pos for r in by_pos] == list(range(1, 5001))
     assert [r.k for r in by_pos] == sorted((r.k for r in out), reverse=True)
+
+
+def test_key_sequence_equals_windows_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from fareband.operators.ranking import with_key_sequence
+
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise((F.col("id") % 200).cast("string")).alias("k"),
+        (F.col("id") * 7919 % 20000).alias("t"), F.col("id").alias("sid"), F.rand(3).alias("v"))
+    got = with_key_sequence(df, ["k"], ["t", "sid"], ["v"])
+    w = Window.partitionBy("k").orderBy("t", "sid")
+    expected = df.select(
+        "*", F.row_number().over(w).cast("int").alias("seq_no"), F.lag("v").over(w).alias("prev_v"),
+        (F.row_number().over(w) == F.count(F.lit(1)).over(Window.partitionBy("k"))).alias("is_last"))
+    cols = ["k", "t", "sid", "v", "seq_no", "prev_v", "is_last"]
+    assert got.count() == expected.count()
+    assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
