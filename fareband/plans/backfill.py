@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from fareband.config import FlagConfig, MatchConfig
 from fareband.functions import columns as C
 from fareband.operators import flagging, matching, normalize
+from fareband.sources.tables import TableStore
 
 BACKFILL_COLUMNS = ["as_of", "focal_rows", "with_comparables", "flagged", "too_high", "too_low", "critical"]
 GROUP = ["route_number", "departure_date"]
@@ -99,19 +100,21 @@ def daily_flag_counts(raw: DataFrame, match_cfg: MatchConfig = MatchConfig(),
         F.col("day").alias("as_of"), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTS])
 
 
-def flag_backfill(spark: SparkSession, raw: DataFrame, out_path: str,
+def flag_backfill(spark: SparkSession, raw: DataFrame, store: TableStore,
                   match_cfg: MatchConfig = MatchConfig(), flag_cfg: FlagConfig = FlagConfig(),
                   days: list[_dt.date] | None = None) -> DataFrame:
-    """Write the daily counts as one ``as_of`` partition per day and return the stored table.
+    """Publish the daily counts as one ``as_of`` partition per day and return the current table.
 
-    With dynamic partition overwrite, rerunning with ``days`` replaces only those days' partitions.
+    Each run writes its days under its own committed run folder; the table reads every day from
+    the newest run that wrote it, so rerunning with ``days`` replaces only those days.
     """
     counts = daily_flag_counts(raw, match_cfg, flag_cfg)
     if days is not None:
         counts = counts.where(F.col("as_of").isin([F.lit(d) for d in days]))
-    (counts.select(*BACKFILL_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(out_path))
-    stored = spark.read.parquet(out_path)
+    run_id = store.new_run_id()
+    store.write(run_id, "flag_backfill", counts.select(*BACKFILL_COLUMNS), partition_by=["as_of"])
+    store.commit(run_id)
+    stored = store.read_partitions("flag_backfill", "as_of")
     return stored.select(F.col("as_of").cast("date").alias("as_of"), *COUNTS)
 
 

@@ -67,12 +67,13 @@ def _publish(spark: SparkSession, job: str, data_dir: str, tables: dict[str, Dat
 
 
 def listing_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, normalised listings, written partitioned by departure date (replaced on rerun)."""
+    """Typed, normalised listings, published partitioned by departure date; a rerun replaces them."""
     table = normalize.normalized_table(load_listings(spark, data_dir))
-    path = work_folder(spark, "listing_normalize/" + hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "departure_date").parquet(path)
-    return spark.read.parquet(path).select(*normalize.NORMALIZED_COLUMNS)
+    store = _store(spark, "listing_normalize", data_dir)
+    run_id = store.new_run_id()
+    store.write(run_id, "listings_normalized", table, partition_by=["departure_date"])
+    store.commit(run_id)
+    return store.read("listings_normalized").select(*normalize.NORMALIZED_COLUMNS)
 
 
 def competitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,17 +426,18 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sources in one typed table, written partitioned by departure date."""
+    """Both sources in one typed table, published partitioned by departure date."""
     accepted, _ = feed_ops.listing_feed_ingest(load_feed(spark, data_dir))
     table = feed_ops.unified_listings(load_listings(spark, data_dir), accepted)
-    path = work_folder(spark, "unified_listings/" + hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "departure_date").parquet(path)
-    return spark.read.parquet(path).select(*feed_ops.UNIFIED_COLUMNS)
+    store = _store(spark, "unified_listings", data_dir)
+    run_id = store.new_run_id()
+    store.write(run_id, "unified_listings", table, partition_by=["departure_date"])
+    store.commit(run_id)
+    return store.read("unified_listings").select(*feed_ops.UNIFIED_COLUMNS)
 
 
 def flag_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from fareband.plans.backfill import flag_backfill
 
-    path = work_folder(spark, "flag_backfill_by_day/" + hashlib.sha1(data_dir.encode()).hexdigest()[:12])
-    return flag_backfill(spark, load_listings(spark, data_dir), path, MATCH, FLAG)
+    store = _store(spark, "flag_backfill_by_day", data_dir)
+    return flag_backfill(spark, load_listings(spark, data_dir), store, MATCH, FLAG)

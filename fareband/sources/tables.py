@@ -175,6 +175,30 @@ class TableStore:
         check_schema(self.spark.read.parquet(path).schema, schema, name)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_partitions(self, name: str, column: str) -> DataFrame:
+        """A table written in ``column`` partitions by several runs: each partition from the newest
+        committed run that wrote it, so rerunning some partitions replaces only those."""
+        fs = self._fs(self.root)
+        newest: dict[str, str] = {}
+        for run_id in self.committed_runs():
+            folder = self._Path(self.run_path(run_id, name))
+            if not fs.exists(folder):
+                continue
+            for status in fs.listStatus(folder):
+                part = status.getPath().getName()
+                if status.isDirectory() and part.startswith(f"{column}="):
+                    newest[part] = status.getPath().toString()
+        if not newest:
+            raise FileNotFoundError(f"no committed partitions of {name!r} under {self.root}")
+        parts = []
+        for part in sorted(newest):
+            value = part.split("=", 1)[1]
+            parts.append(self.spark.read.parquet(newest[part]).withColumn(column, F.lit(value)))
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
+
     def read_text(self, name: str) -> DataFrame:
         path = self.latest_path(name)
         if path is None:

@@ -6,6 +6,7 @@ arrive up to a few days late.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,26 +87,63 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return cond
 
 
-def refresh_groups(spark: SparkSession, rows_dir: str, out_dir: str,
-                   compute: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function that keeps ``out_dir`` equal to ``compute`` over all rows.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    Every result row depends only on rows of its own (route, date) group. Each micro-batch
-    appends its raw rows under its batch id, recomputes ``compute`` over all stored rows of the
-    groups it touched, and writes those groups' new results plus the list of touched groups under
-    the same batch id. The current result of a group is the one written by the newest batch that
-    touched it, so a group whose result became empty (a retracted alert) is replaced too. A batch
-    replayed after a restart rewrites its own batch folders with the same content.
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> attempt of every micro-batch whose outputs are complete."""
+    folder, fs = _fs(spark, f"{root}/_batches")
+    if not fs.exists(folder):
+        return {}
+    out = {}
+    for status in fs.listStatus(folder):
+        batch, attempt = status.getPath().getName().split(".", 1)
+        out[int(batch)] = attempt
+    return out
+
+
+def _batch_paths(root: str, table: str, batches: dict[int, str]) -> list[str]:
+    return [f"{root}/{table}/batch_id={b}/attempt={a}" for b, a in sorted(batches.items())]
+
+
+def _read_batches(spark: SparkSession, root: str, table: str, paths: list[str], schema=None) -> DataFrame:
+    reader = spark.read.option("basePath", f"{root}/{table}")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
+
+
+def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that keeps a result equal to ``compute`` over all rows so far.
+
+    Every result row depends only on rows of its own (route, date) group. Each micro-batch writes
+    its raw rows, recomputes ``compute`` over all stored rows of the groups it touched, and writes
+    those groups' results and the list of touched groups, all under a fresh attempt folder of its
+    batch id; a marker file then commits the attempt. A batch replayed after a restart finds its
+    marker and does nothing, and an attempt stopped part-way is never read. Readers take each group
+    from the newest batch that touched it, so a group whose result became empty (a retracted
+    alert) is replaced too. Nothing is deleted.
     """
-    rows_dir, out_dir = rows_dir.rstrip("/"), out_dir.rstrip("/")
+    root = root.rstrip("/")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
+        done = committed_batches(spark, root)
+        if batch_id in done:
+            return
+        attempt = uuid.uuid4().hex[:12]
+        mine = {batch_id: attempt}
+        batch.write.parquet(_batch_paths(root, "rows", mine)[0])
+        stored = _read_batches(spark, root, "rows", _batch_paths(root, "rows", {**done, **mine}),
+                               LISTINGS).drop("batch_id", "attempt")
         touched = batch.select(*GROUP).distinct()
-        stored = spark.read.schema(LISTINGS).parquet(rows_dir).drop("batch_id")
         affected = stored.join(touched, _null_safe_keys(stored, touched, GROUP), "left_semi")
-        compute(affected).write.mode("overwrite").parquet(f"{out_dir}/result/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{out_dir}/touched/batch_id={batch_id}")
+        compute(affected).write.parquet(_batch_paths(root, "result", mine)[0])
+        touched.write.parquet(_batch_paths(root, "touched", mine)[0])
+        marker, fs = _fs(spark, f"{root}/_batches/{batch_id}.{attempt}")
+        fs.create(marker, False).close()
 
     return run
 
@@ -114,20 +152,20 @@ def start_group_refresh(spark: SparkSession, landing_dir: str, root: str,
                         compute: Callable[[DataFrame], DataFrame], files_per_batch: int = 1,
                         available_now: bool = True):
     root = root.rstrip("/")
-    fn = refresh_groups(spark, f"{root}/rows", f"{root}/out", compute)
     writer = (listing_stream(spark, landing_dir, files_per_batch).writeStream
-              .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(fn))
+              .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(refresh_groups(spark, root, compute)))
     return _trigger(writer, available_now).start()
 
 
 def read_refreshed(spark: SparkSession, root: str) -> DataFrame:
-    """The current result: per group, the rows written by the newest batch that touched it."""
-    out = f"{root.rstrip('/')}/out"
-    touched = spark.read.parquet(f"{out}/touched")
+    """The current result: per group, the rows written by the newest committed batch touching it."""
+    root = root.rstrip("/")
+    done = committed_batches(spark, root)
+    touched = _read_batches(spark, root, "touched", _batch_paths(root, "touched", done))
     newest = touched.groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
-    result = spark.read.parquet(f"{out}/result")
+    result = _read_batches(spark, root, "result", _batch_paths(root, "result", done))
     keys = GROUP + ["batch_id"]
-    return result.join(newest, _null_safe_keys(result, newest, keys), "left_semi").drop("batch_id")
+    return result.join(newest, _null_safe_keys(result, newest, keys), "left_semi").drop("batch_id", "attempt")
 
 
 def flags_over(match_cfg: MatchConfig = MatchConfig(), flag_cfg: FlagConfig = FlagConfig()):

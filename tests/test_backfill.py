@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from fareband.plans.backfill import daily_flag_counts, flag_backfill, flag_counts_on
-from fareband.sources.tables import load_listings
+from fareband.sources.tables import TableStore, load_listings
 
 
 def test_replay_equals_direct_runs(spark, odd):
@@ -21,8 +21,9 @@ def test_replay_equals_direct_runs(spark, odd):
 
 def test_rerunning_a_day_replaces_only_its_partition(spark, sf001):
     raw = load_listings(spark, sf001)
-    path = tempfile.mkdtemp(prefix="backfill-") + "/by_day"
-    full = {r.as_of: r for r in flag_backfill(spark, raw, path).collect()}
+    store = TableStore(spark, tempfile.mkdtemp(prefix="backfill-"))
+    full = {r.as_of: r for r in flag_backfill(spark, raw, store).collect()}
     day = sorted(full)[-1]
-    again = {r.as_of: r for r in flag_backfill(spark, raw, path, days=[day]).collect()}
+    again = {r.as_of: r for r in flag_backfill(spark, raw, store, days=[day]).collect()}
     assert again == full
+    assert len(store.committed_runs()) == 2
