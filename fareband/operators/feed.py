@@ -124,3 +124,36 @@ def feed_as_listings(accepted_feed: DataFrame) -> DataFrame:
         "departure_time", "srp_rank_text", "is_ac", "is_seater", "is_sleeper", "bus_type",
         *NUMERIC_COLUMNS, "extracted_at", F.lit(None).cast("timestamp").alias("ingested_at"),
     )
+
+
+def source_price_gap(raw: DataFrame, accepted_feed: DataFrame) -> DataFrame:
+    """Departure listings carried by both sources: each source's latest price and their gap.
+
+    The departure key is (operator, route, date, raw departure time), compared exactly with NULLs
+    equal. Each side keeps its most recently extracted snapshot (ties to the larger row id); the
+    gap is feed minus scrape, and its percentage is over the scraped price (NULL when that is 0).
+    A large gap points at a stale scrape or a partner price that was never published.
+    """
+    key = ["operator", "route_number", "departure_date", "departure_time"]
+
+    def latest(df: DataFrame, id_col: str, prefix: str) -> DataFrame:
+        price = F.when(~F.isnan("price"), F.col("price"))
+        return df.groupBy(*key).agg(
+            F.count(F.lit(1)).cast("long").alias(f"{prefix}_snapshots"),
+            F.max_by(price, F.struct("extracted_at", id_col)).alias(f"{prefix}_price"),
+            F.max("extracted_at").alias(f"{prefix}_extracted_at"),
+        )
+
+    s = latest(raw, "source_row_id", "scrape").alias("s")
+    f = latest(accepted_feed, "line_id", "feed").alias("f")
+    cond = None
+    for k in key:
+        c = F.col(f"s.{k}").eqNullSafe(F.col(f"f.{k}"))
+        cond = c if cond is None else cond & c
+    gap = F.col("feed_price") - F.col("scrape_price")
+    return s.join(f, cond, "inner").select(
+        *[F.col(f"s.{k}").alias(k) for k in key], "scrape_snapshots", "feed_snapshots",
+        "scrape_price", "feed_price", gap.alias("price_gap"),
+        F.when(F.col("scrape_price") != 0, gap / F.col("scrape_price") * F.lit(100.0)).alias("price_gap_pct"),
+        "scrape_extracted_at", "feed_extracted_at",
+    )

@@ -441,3 +441,9 @@ def flag_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = _store(spark, "flag_backfill_by_day", data_dir)
     return flag_backfill(spark, load_listings(spark, data_dir), store, MATCH, FLAG)
+
+
+def source_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures in both the scrape and the accepted feed, with each source's latest price."""
+    accepted, _ = feed_ops.listing_feed_ingest(load_feed(spark, data_dir))
+    return feed_ops.source_price_gap(load_listings(spark, data_dir), accepted)
