@@ -84,6 +84,12 @@ def test_group_refresh_equals_batch_flags(spark):
     assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
 
 
+def _assert_same_rows(a, b):
+    """Same multiset of rows; Spark's set difference treats NaN and NULL as equal to themselves."""
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_late_row_retracts_a_price_alert(spark):
     base = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
     # Made-up snapshots of one focal departure: 100, then 130 (an alert), then a late 115
@@ -122,3 +128,25 @@ def test_hourly_counts_keep_late_rows(spark, sf001):
     assert got.agg(F.sum("snapshots")).first()[0] == raw.count()
     hourly = raw.groupBy("route_number", F.window("extracted_at", "1 hour").start.alias("window_start")).count()
     assert got.count() == hourly.count()
+
+
+def test_state_merge_in_batches_equals_one_pass(spark, sf001):
+    raw = load_listings(spark, sf001)
+    expected = history.latest_listing_state(raw)
+    # Apply the rows in three arrival batches, the latest batch holding rows that arrived late.
+    bounds = raw.approxQuantile("source_row_id", [0.33, 0.66], 0.0)
+    state = history.latest_listing_state(raw.where(F.col("source_row_id") > bounds[1]))
+    state = history.merge_state(state, raw.where(F.col("source_row_id") <= bounds[0]))
+    state = history.merge_state(state, raw.where(
+        (F.col("source_row_id") > bounds[0]) & (F.col("source_row_id") <= bounds[1])))
+    _assert_same_rows(state, expected.select(*state.columns))
+
+
+def test_state_refresh_stream_equals_batch(spark, sf001):
+    raw = load_listings(spark, sf001)
+    root = tempfile.mkdtemp(prefix="state-")
+    glob = _land(raw, f"{root}/landing", 3)
+    ls.start_group_refresh(spark, glob, root, ls.latest_state_over()).awaitTermination()
+    got = ls.read_refreshed(spark, root)
+    expected = history.latest_listing_state(raw)
+    _assert_same_rows(got.select(*expected.columns), expected)
