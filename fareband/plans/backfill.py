@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareband.config import FlagConfig, MatchConfig
@@ -68,14 +68,20 @@ def flag_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def replay_flags(raw: DataFrame, versions: DataFrame, match_cfg: MatchConfig = MatchConfig(),
+                 flag_cfg: FlagConfig = FlagConfig()) -> DataFrame:
+    """The flag rows of every group on every day it was re-flagged, with the day as ``as_of``."""
+    n = normalize.normalize_listings(replay_rows(raw, versions))
+    scope = ("as_of",)
+    _, summary = matching.match(n, match_cfg, scope)
+    return flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg, scope)
+
+
 def daily_flag_counts(raw: DataFrame, match_cfg: MatchConfig = MatchConfig(),
                       flag_cfg: FlagConfig = FlagConfig()) -> DataFrame:
     """One row per UTC day from the first to the last extraction day, with that day's flag counts."""
     versions = group_versions(raw)
-    n = normalize.normalize_listings(replay_rows(raw, versions))
-    scope = ("as_of",)
-    _, summary = matching.match(n, match_cfg, scope)
-    flags = flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg, scope)
+    flags = replay_flags(raw, versions, match_cfg, flag_cfg)
     per_version = flag_counts(flags, ["as_of", *GROUP])
 
     last_day = raw.agg(F.max(C.utc_date("extracted_at")).alias("last_day"))
@@ -127,3 +133,42 @@ def flag_counts_on(raw: DataFrame, day: _dt.date, match_cfg: MatchConfig = Match
     _, summary = matching.match(n, match_cfg)
     flags = flagging.flag_prices(summary, n, match_cfg.focal, flag_cfg)
     return flag_counts(flags.withColumn("as_of", F.lit(day).cast("date")), ["as_of"])
+
+
+DEPARTURE = ["route_number", "departure_date", "departure_time", "product_key"]
+
+
+def flag_persistence(raw: DataFrame, match_cfg: MatchConfig = MatchConfig(),
+                     flag_cfg: FlagConfig = FlagConfig()) -> DataFrame:
+    """Per focal departure and product: how its flag evolved over the days it was re-flagged.
+
+    A departure is re-flagged on every extraction day of its route-day group (between those days
+    its flags cannot change). Per such day it counts as flagged when any of its rows is FLAGGED,
+    and its direction is that of its newest snapshot row. runs: re-flag days on which the
+    departure existed; flagged_runs: of those, days it was flagged; first_flagged and last_flagged:
+    the first and last such day; final_direction: the direction on its last run (NULL when not
+    flagged then); direction_changes: runs whose direction (TOO HIGH, TOO LOW or none) differs from
+    the previous run's. Repeated-snapshot noise shows as few flagged runs; lasting mispricing as
+    flagged runs up to the last day.
+    """
+    flags = replay_flags(raw, group_versions(raw), match_cfg, flag_cfg)
+    newest = F.struct(F.col("source_row_id"), F.coalesce(F.col("ctx_source_row_id"), F.lit(-(2**63))))
+    per_run = flags.groupBy(*DEPARTURE, "as_of").agg(
+        F.max((F.col("flag") == "FLAGGED").cast("int")).alias("flagged"),
+        F.max_by(F.when(F.col("flag") == "FLAGGED", F.col("direction")), newest).alias("direction"),
+    )
+    # One row per departure and re-flag day: a departure has at most a few dozen such rows.
+    w = Window.partitionBy(*DEPARTURE).orderBy("as_of")
+    state = F.coalesce(F.col("direction"), F.lit("none"))
+    marked = per_run.withColumns({
+        "_changed": F.coalesce((state != F.lag(state).over(w)).cast("int"), F.lit(0)),
+        "_last": F.row_number().over(w.orderBy(F.col("as_of").desc())) == 1,
+    })
+    return marked.groupBy(*DEPARTURE).agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.sum("flagged").cast("long").alias("flagged_runs"),
+        F.min(F.when(F.col("flagged") == 1, F.col("as_of"))).alias("first_flagged"),
+        F.max(F.when(F.col("flagged") == 1, F.col("as_of"))).alias("last_flagged"),
+        F.max(F.when(F.col("_last"), F.col("direction"))).alias("final_direction"),
+        F.sum("_changed").cast("long").alias("direction_changes"),
+    )

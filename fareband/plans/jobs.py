@@ -447,3 +447,10 @@ def source_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures in both the scrape and the accepted feed, with each source's latest price."""
     accepted, _ = feed_ops.listing_feed_ingest(load_feed(spark, data_dir))
     return feed_ops.source_price_gap(load_listings(spark, data_dir), accepted)
+
+
+def flag_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per focal departure, how its flag evolved over the days its route-day was re-flagged."""
+    from fareband.plans.backfill import flag_persistence as persistence
+
+    return persistence(load_listings(spark, data_dir), MATCH, FLAG)
