@@ -16,7 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (line ids already loaded, open hourly windows) lives in RocksDB on local disk
+    # and in the checkpoint, not on the JVM heap, so it can grow with the feed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
