@@ -54,11 +54,6 @@ def is_finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(INF))
 
 
-def strip_ws(c: str | Column) -> Column:
-    """Trim all ASCII white space, not only spaces."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
-
-
 def number_from_text(c: str | Column) -> Column:
     """Text that reads as a finite decimal number, else NULL. Java suffixes like ``1d`` fail.
 

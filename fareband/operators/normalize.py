@@ -51,7 +51,3 @@ def normalize_listings(raw: DataFrame) -> DataFrame:
 def normalized_table(raw: DataFrame) -> DataFrame:
     """The stored normalised table: one row per snapshot in the published column order."""
     return normalize_listings(raw).select(*NORMALIZED_COLUMNS)
-
-
-def with_side(df: DataFrame, focal: str) -> DataFrame:
-    return df.withColumn("side", C.side("operator", focal))

@@ -17,7 +17,7 @@ from fareband.functions import columns as C
 from fareband.operators import feed as feed_ops
 from fareband.operators import flagging, matching, normalize, reporting
 from fareband.sources import schema as S
-from fareband.sources.tables import TableStore, conform, read_listings
+from fareband.sources.tables import TableStore, conform
 
 
 @dataclass
@@ -32,6 +32,7 @@ def as_of_from_listings(raw: DataFrame) -> DataFrame:
 
 
 def as_of_value(spark: SparkSession, as_of: str | None, raw: DataFrame) -> DataFrame:
+    """A one-row run-date frame: the given ISO date, or the newest snapshot's date when None."""
     if as_of is None:
         return as_of_from_listings(raw)
     return spark.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
@@ -121,7 +122,3 @@ def daily_pricing_run(spark: SparkSession, raw: DataFrame, feed: DataFrame, stor
         store.write_text(run_id, "brief_text", written.select("text"))
     store.commit(run_id)
     return StageResult(run_id, store)
-
-
-def read_listings_at(spark: SparkSession, path: str) -> DataFrame:
-    return read_listings(spark, path)
