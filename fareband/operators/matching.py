@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fareband.config import MatchConfig
 from fareband.functions import columns as C
+from fareband.operators.quantiles import exact_percentiles
 
 BLOCK = ["route_number", "departure_date", "product_key"]
 POOL = ["route_number", "departure_date", "departure_time", "product_key"]
@@ -164,22 +165,33 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(total, F.count(C.col(c)).cast("double"))
 
 
-def peer_pool_stats(pairs: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+def peer_pool_stats(pairs: DataFrame, scope: tuple[str, ...] = (), skew_safe: bool = False) -> DataFrame:
     """One row per pool (route, date, raw focal time, product) without NULL parts.
 
     pairs: rows; pool_size: non-NULL peer prices; peer_median (exact, interpolated) and peer_mean
     rounded half to even to 2 places; peer_min and peer_max unrounded.
+
+    With ``skew_safe`` the median comes from
+    :func:`~fareband.operators.quantiles.exact_percentiles`, which never gathers a pool into one
+    task but reads the pairs several times: use it on stored pairs, where a re-read is a scan.
     """
+    keys = [*scope, *POOL]
     keyed = pairs.where(F.col("route_number").isNotNull() & F.col("departure_date").isNotNull()
                         & F.col("departure_time").isNotNull() & F.col("product_key").isNotNull())
-    return keyed.groupBy(*scope, *POOL).agg(
+    aggs = [
         F.count(F.lit(1)).alias("pairs"),
         F.count("peer_price").alias("pool_size"),
-        C.round_half_even(F.median("peer_price"), 2).alias("peer_median"),
         C.round_half_even(exact_mean("peer_price"), 2).alias("peer_mean"),
         F.min("peer_price").alias("peer_min"),
         F.max("peer_price").alias("peer_max"),
-    )
+    ]
+    if not skew_safe:
+        stats = keyed.groupBy(*keys).agg(*aggs, C.round_half_even(F.median("peer_price"), 2).alias("peer_median"))
+    else:
+        medians = exact_percentiles(keyed, keys, "peer_price", {"_median": 0.5})
+        stats = keyed.groupBy(*keys).agg(*aggs).join(medians, keys, "left").withColumn(
+            "peer_median", C.round_half_even("_median", 2))
+    return stats.select(*keys, "pairs", "pool_size", "peer_median", "peer_mean", "peer_min", "peer_max")
 
 
 def price_summary(focal: DataFrame, pool_stats: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
@@ -209,3 +221,10 @@ def match(normalized: DataFrame, cfg: MatchConfig,
     focal = focal_listings(normalized, cfg.focal)
     pairs = comparable_pairs(focal, competitor_pool(normalized, cfg, scope), cfg, scope)
     return pairs, price_summary(focal, peer_pool_stats(pairs, scope), scope)
+
+
+def summary_from_pairs(normalized: DataFrame, stored_pairs: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """The price summary from already stored comparable pairs: the match join is not run again,
+    so the skew-safe median's extra passes are plain column scans of the stored pairs."""
+    focal = focal_listings(normalized, cfg.focal)
+    return price_summary(focal, peer_pool_stats(stored_pairs, skew_safe=True))

@@ -41,10 +41,12 @@ def as_of_value(spark: SparkSession, as_of: str | None, raw: DataFrame) -> DataF
 def match_stage(spark: SparkSession, raw: DataFrame, store: TableStore,
                 cfg: MatchConfig = MatchConfig()) -> StageResult:
     """Listings to the comparables and summary tables, published together."""
-    pairs, summary = matching.match(normalize.normalize_listings(raw), cfg)
+    normalized = normalize.normalize_listings(raw)
+    pairs, _ = matching.match(normalized, cfg)
     run_id = store.new_run_id()
     store.write(run_id, "comparables", conform(pairs, S.COMPARABLES))
-    store.write(run_id, "summary", conform(summary, S.SUMMARY))
+    stored = spark.read.schema(S.COMPARABLES).parquet(store.run_path(run_id, "comparables"))
+    store.write(run_id, "summary", conform(matching.summary_from_pairs(normalized, stored, cfg), S.SUMMARY))
     store.commit(run_id)
     return StageResult(run_id, store)
 
@@ -104,8 +106,10 @@ def daily_pricing_run(spark: SparkSession, raw: DataFrame, feed: DataFrame, stor
     store.write(run_id, "normalized", normalize.normalize_listings(combined))
     normalized = spark.read.parquet(store.run_path(run_id, "normalized"))
 
-    pairs, summary = matching.match(normalized, match_cfg)
+    pairs, _ = matching.match(normalized, match_cfg)
     store.write(run_id, "comparables", conform(pairs, S.COMPARABLES))
+    stored = spark.read.schema(S.COMPARABLES).parquet(store.run_path(run_id, "comparables"))
+    summary = matching.summary_from_pairs(normalized, stored, match_cfg)
     store.write(run_id, "summary", conform(summary, S.SUMMARY))
     summary = spark.read.schema(S.SUMMARY).parquet(store.run_path(run_id, "summary"))
 
