@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.llm import exact_dedup, sharding, simhash, url_filter
-from fareband.llm.tables import new_folder, read_table
+from fareband.llm import bpe, decontaminate, exact_dedup, langid, pii, quality, sharding, simhash, toxicity, url_filter
+from fareband.llm.tables import bucket_of, new_folder, read_table
 
 SHARDS = 8
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -37,3 +39,56 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by explicit rules or its path template."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document, as digests, and the digest of the text decoded from them.
+
+    ``vocabulary``: a rank file; by default the one in the folder that TOKENIZER_DIR names.
+    """
+    codec = bpe.Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    return (coded.withColumn("decoded", codec.decode(F.col("ids")))
+            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a document that comes from the benchmark."""
+    return decontaminate.benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", bucket_of("doc_id", 4) == 2)
+    network = langid.fit(docs.where("not held_out"))
+    return langid.languages_of(docs.select("doc_id", "held_out", "text"), network).drop("text")
+
+
+def _with_labels(spark: SparkSession, data_dir: str, folds: int, held_out: int) -> tuple[DataFrame, DataFrame]:
+    """All documents, and those with labels that may be learned from."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", bucket_of("doc_id", folds) == held_out)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
+    return docs, docs.where("not held_out").select("doc_id", "text", "n_chars").join(labels, "doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labels in two of three folds."""
+    docs, labelled = _with_labels(spark, data_dir, 3, 1)
+    return (quality.scored(docs.select("doc_id", "held_out", "text", "n_chars"), quality.fit(labelled))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from labels in four of five folds."""
+    docs, labelled = _with_labels(spark, data_dir, 5, 0)
+    return (toxicity.scored(docs.select("doc_id", "held_out", "text"), toxicity.fit(labelled))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = pii.personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias("n_" + kind)
+    return found.select("doc_id", *[count(kind) for kind in pii.KINDS],
+                        F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
