@@ -1,18 +1,28 @@
-"""Training documents from raw ones, in stages that each write their result and read the previous one."""
+"""Token ids for training from raw documents, in stages.
+
+``run`` writes every stage's result below the shared work folder and reads it back for the next one,
+so a lost executor repeats part of one stage only. Documents are told apart by their doc_id.
+"""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.llm import exact_dedup, simhash
+from fareband.llm import bpe, decontaminate, exact_dedup, langid, simhash
 from fareband.llm.tables import read_table, stored
 
 
+def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents go that have no text to read: NULL, empty or without a letter."""
+    return langid.languages_of(docs, langid.fit(docs)).where("lang_pred <> 'und'").select(docs.columns)
+
+
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are equal but for white space, one stays."""
+    """Of documents that are equal but for white space, the longest stays."""
     kept = exact_dedup.dedup_by_recipe(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
@@ -23,9 +33,27 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(kept, "doc_id", "left_semi")
 
 
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents go that contain a passage of the benchmark."""
+    found = decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(stored(found, "leaks"), "doc_id", "left_anti")
+
+
+def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """(doc_id, lang, source, n_tokens, token_ids, decodes): ids as little-endian 32-bit numbers, and
+    whether they decode to the text."""
+    codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = docs.withColumn("token_ids", codec.encode(F.col("text")))
+    return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        "token_ids", (codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("decodes"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("language", in_a_known_language),
     ("exact dedup", one_of_each_text),
     ("near dedup", one_of_each_group),
+    ("decontamination", without_benchmark),
+    ("tokens", as_tokens),
 ]
 
 
