@@ -162,18 +162,18 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3, block: int = 4
         raise ValueError("the anchors cover differences of at most three bits")
     members = stored(fingerprints.select("fp").distinct()
                      .mapInPandas(_replicate, "anchor long, fp long, home boolean"), "anchors")
-    sizes = (members.groupBy("anchor").agg(F.count("*").alias("n"), F.count_if("home").alias("nearest"))
-             .where("n > 1 and nearest > 0")
-             .select("anchor", F.ceil(F.col("n") / block).alias("parts")))
-    part = F.pmod(F.xxhash64("fp"), F.col("parts"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    large = (members.groupBy("anchor").count().where(F.col("count") > block)
+             .select("anchor", F.ceil(F.col("count") / block).alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    part = F.pmod(F.xxhash64("fp"), blocks)
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
     # Block i of the nearest members meets block j of all members in cell (i, j).
     cells = F.concat(
         F.when(F.col("home"), F.transform(every, lambda j: F.struct(part.alias("i"), j.alias("j"), F.lit(True).alias("home"))))
         .otherwise(F.array()),
         F.transform(every, lambda i: F.struct(i.alias("i"), part.alias("j"), F.lit(False).alias("home"))),
     )
-    return (members.join(sizes, "anchor").select("anchor", "fp", F.explode(cells).alias("c"))
+    return (members.join(large, "anchor", "left").select("anchor", "fp", F.explode(cells).alias("c"))
             .select(F.xxhash64("anchor", "c.i", "c.j").alias("cell"), "fp", "c.home")
             .repartition("cell").sortWithinPartitions("cell")
             .mapInPandas(_compare(max_bits), "a long, b long"))
