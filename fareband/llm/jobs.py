@@ -19,7 +19,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, path = read_table(spark, data_dir, "documents"), new_folder(spark, "shards")
     sharding.write_shuffled_shards(docs, path, SHARDS)
     text = F.coalesce("text", F.lit(""))
-    return (spark.read.schema(docs.schema.add("slot", "long").add("shard", "int")).parquet(path)
+    return (spark.read.schema(sharding.written_schema(docs)).parquet(path)
             .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                     F.lit("key").alias("law"), "shard", "slot",
                     sharding.shard_of(F.col("doc_id"), SHARDS + 1, sharding.SEED).alias("grown_shard")))

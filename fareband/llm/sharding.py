@@ -27,6 +27,11 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
     return (F.greatest(*ranked) if shards > 1 else ranked[0])["s"]
 
 
+def written_schema(docs: DataFrame) -> T.StructType:
+    """The columns of the written shards."""
+    return T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
+
+
 def _shuffle_bucket(seed: int):
     """Fisher-Yates over one bucket. The records are first put in the order of their hash, so that a
     repeated task gives the same result whatever order they arrive in."""
@@ -64,9 +69,8 @@ def write_shuffled_shards(docs: DataFrame, path: str, shards: int = 8, seed: int
               .select("_bucket", F.coalesce(F.sum("count").over(
                   Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                   F.lit(0)).alias("_before")))
-    schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
     (placed.withColumn("_tie", F.xxhash64(key, text_col)).join(before, "_bucket")
      .select(*docs.columns, "shard", "_tie", "_bucket", "_before")
-     .groupBy("_bucket").applyInArrow(_shuffle_bucket(seed), schema)
+     .groupBy("_bucket").applyInArrow(_shuffle_bucket(seed), written_schema(docs))
      .sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
