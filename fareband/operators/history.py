@@ -60,10 +60,10 @@ EVENT_ORDER = ["extracted_at", "source_row_id"]
 def _sequenced(df: DataFrame, lag_cols: list[str]) -> DataFrame:
     """Snapshots numbered in event order per departure listing, with the previous values.
 
-    Uses a range-partitioned sequence instead of one window per key, so a departure key holding a
-    large share of the rows is still spread over many tasks.
+    Each key is numbered hour by hour, so a departure key holding a large share of the rows is still
+    spread over many tasks.
     """
-    return with_key_sequence(df, DEPARTURE_KEY, EVENT_ORDER, lag_cols)
+    return with_key_sequence(df, DEPARTURE_KEY, EVENT_ORDER, lag_cols, F.date_trunc("hour", F.col("extracted_at")))
 
 
 def departure_price_history(normalized: DataFrame) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Positions in a global order without moving all rows to one task."""
+"""Positions in a global order without moving all rows to one task.
+
+Rows are numbered in *pieces*: runs of the order that are told apart by the rows' own values, such as
+equal prices or the same hour. A small table with one row per piece then supplies what comes before
+each piece. A row's piece never depends on where Spark happens to process it, so both parts agree
+however their partitions are cut, merged or computed again.
+"""
 
 from __future__ import annotations
 
@@ -6,75 +12,59 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def _same(left: DataFrame, right: DataFrame, names: dict[str, str]) -> Column:
+    cond = F.lit(True)
+    for a, b in names.items():
+        cond = cond & left[a].eqNullSafe(right[b])
+    return cond
+
+
+def with_global_position(df: DataFrame, order: list[Column], pieces: list[tuple[Column, bool]],
+                         name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` (which must be a total order), as a distributed job.
 
-    A window with an ORDER BY and no PARTITION BY would sort every row in a single task. Instead
-    the rows are range-partitioned and sorted, each partition numbers its own rows, and a small
-    table of per-partition counts (one row per partition) supplies each partition's offset.
+    ``pieces`` holds (value, descending) pairs whose order never contradicts ``order``: rows with equal
+    values form a piece that one task sorts. There should be far fewer pieces than rows.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    counts = local.groupBy("_part").agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    # The offsets table has one row per partition, so broadcasting it is bounded.
-    return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
-    )
+    keys = [f"_piece{i}" for i in range(len(pieces))]
+    local = df.withColumns({k: value for k, (value, _) in zip(keys, pieces)})
+    local = local.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_order = [F.col(k).desc_nulls_last() if down else F.col(k).asc_nulls_last() for k, (_, down) in zip(keys, pieces)]
+    before = Window.orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.select(*[value.alias(k) for k, (value, _) in zip(keys, pieces)]).groupBy(*keys).count()
+               .select(*[F.col(k).alias(f"_of{k}") for k in keys], F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")))
+    joined = local.join(offsets, _same(local, offsets, {k: f"_of{k}" for k in keys}))
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_local", "_offset", *keys, *[f"_of{k}" for k in keys]))
 
 
-def with_key_sequence(df: DataFrame, keys: list[str], order: list[str], lag_cols: list[str],
-                      partitions: int | None = None) -> DataFrame:
+def with_key_sequence(df: DataFrame, keys: list[str], order: list[str], lag_cols: list[str], piece: Column) -> DataFrame:
     """Per key in ``order``: ``seq_no`` (1..), ``prev_<c>`` for each lag column, and ``is_last``.
 
     The same as ``row_number``, ``lag`` and a last-row test over a window partitioned by ``keys``,
-    but a key that holds a large share of the rows is not sorted in one task. Rows are
-    range-partitioned on (keys, order), so a hot key spans several contiguous partitions; each
-    partition numbers its own pieces, and a small table with one row per (partition, key) piece
-    carries the offsets and the last values across piece boundaries. ``order`` must make rows of a
-    key unique. NULL keys form their own groups.
+    but a key that holds a large share of the rows is not sorted in one task: ``piece``, a value that
+    rises with ``order`` (say, the hour of a timestamp), cuts it up. ``order`` must make rows of a key
+    unique. NULL keys form their own groups.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [*[F.col(k).asc_nulls_first() for k in keys], *[F.col(c).asc() for c in order]]
-    ranged = df.repartitionByRange(parts, *sort_cols).withColumn("_piece", F.spark_partition_id())
-    local_w = Window.partitionBy("_piece", *keys).orderBy(*order)
-    local = ranged.withColumns({
-        "_rn": F.row_number().over(local_w),
-        **{f"_lag_{c}": F.lag(c).over(local_w) for c in lag_cols},
+    cut = df.withColumn("_piece", piece)
+    window = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    local = cut.withColumns({
+        "_rn": F.row_number().over(window),
+        **{f"_lag_{c}": F.lag(c).over(window) for c in lag_cols},
     })
-    pieces = local.groupBy("_piece", *keys).agg(
-        F.max("_rn").alias("_n"),
-        F.max_by(F.struct(*lag_cols), F.struct(*order)).alias("_last"),
-    )
-    # One row per piece of a key: at most ``parts`` rows per key, so this window stays small.
-    piece_w = Window.partitionBy(*keys).orderBy("_piece")
-    carried = pieces.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_piece").alias("_k_piece"), "_n",
-        F.coalesce(F.sum("_n").over(piece_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_last").over(piece_w).alias("_prev_last"),
-        F.lead("_piece").over(piece_w).isNull().alias("_final_piece"),
+    ends = cut.groupBy(*keys, "_piece").agg(
+        F.count("*").alias("_n"), F.max_by(F.struct(*lag_cols), F.struct(*order)).alias("_last"))
+    in_key = Window.partitionBy(*keys).orderBy("_piece")
+    names = {k: f"_k{i}" for i, k in enumerate([*keys, "_piece"])}
+    carried = ends.select(
+        *[F.col(k).alias(v) for k, v in names.items()], "_n",
+        F.coalesce(F.sum("_n").over(in_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(in_key).alias("_prev_last"),
+        (F.row_number().over(in_key) == F.count("*").over(Window.partitionBy(*keys))).alias("_final_piece"),
     )
-    cond = local["_piece"] == carried["_k_piece"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(carried[f"_k_{k}"])
-    joined = local.join(carried, cond, "inner")
-    out = joined.withColumns({
+    out = local.join(carried, _same(local, carried, names)).withColumns({
         "seq_no": (F.col("_offset") + F.col("_rn")).cast("int"),
-        **{f"prev_{c}": F.when(F.col("_rn") == 1, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
-           for c in lag_cols},
+        **{f"prev_{c}": F.when(F.col("_rn") == 1, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")) for c in lag_cols},
         "is_last": F.col("_final_piece") & (F.col("_rn") == F.col("_n")),
     })
-    helpers = ["_piece", "_rn", "_n", "_last", "_offset", "_prev_last", "_final_piece", "_k_piece",
-               *[f"_k_{k}" for k in keys], *[f"_lag_{c}" for c in lag_cols]]
-    return out.drop(*[h for h in helpers if h in out.columns])
+    return out.drop("_piece", "_rn", "_n", "_offset", "_prev_last", "_final_piece", *names.values(), *[f"_lag_{c}" for c in lag_cols])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareband.config import FlagConfig, MatchConfig
@@ -141,12 +142,22 @@ def test_approx_delta_quantiles_are_observed_values_near_their_rank(spark, sf001
             assert first - 1 - 0.01 * total <= q * total <= last + 1 + 0.01 * total
 
 
-def test_global_position_numbers_rows_in_order(spark):
-    df = spark.range(0, 5000, numPartitions=9).withColumn("k", (F.col("id") * 7919) % 5000)
-    out = with_global_position(df, [F.col("k").desc()], "pos").collect()
-    by_pos = sorted(out, key=lambda r: r.pos)
-    assert [r.pos for r in by_pos] == list(range(1, 5001))
-    assert [r.k for r in by_pos] == sorted((r.k for r in out), reverse=True)
+@pytest.mark.parametrize("setting", [None, "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.exchange.reuse"])
+def test_global_position_numbers_every_row_once(spark, setting):
+    """Wide rows, enough of them for several partitions that are merged and split while the job runs."""
+    df = spark.range(0, 400_000, numPartitions=9).select(
+        "id", (F.col("id") * 7919 % 500).alias("k"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("wide"))
+    if setting:
+        spark.conf.set(setting, "false")
+    try:
+        out = with_global_position(df, [F.col("k").desc(), F.col("id")], [(F.col("k"), True), (F.floor(F.col("id") / 100_000), False)], "pos")
+        want = (499 - F.col("k")) * 800
+        got = out.agg(F.count("*"), F.count_distinct("pos"), F.min("pos"), F.max("pos"),
+                      F.count_if((F.col("pos") <= want) | (F.col("pos") > want + 800)), F.count_distinct("wide")).first()
+    finally:
+        if setting:
+            spark.conf.unset(setting)
+    assert tuple(got) == (400_000, 400_000, 1, 400_000, 0, 400_000)
 
 
 def test_key_sequence_equals_windows_with_a_hot_key(spark):
@@ -158,7 +169,7 @@ def test_key_sequence_equals_windows_with_a_hot_key(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 97 == 0, F.lit(None))
         .otherwise((F.col("id") % 200).cast("string")).alias("k"),
         (F.col("id") * 7919 % 20000).alias("t"), F.col("id").alias("sid"), F.rand(3).alias("v"))
-    got = with_key_sequence(df, ["k"], ["t", "sid"], ["v"])
+    got = with_key_sequence(df, ["k"], ["t", "sid"], ["v"], F.floor(F.col("t") / 500))
     w = Window.partitionBy("k").orderBy("t", "sid")
     expected = df.select(
         "*", F.row_number().over(w).cast("int").alias("seq_no"), F.lag("v").over(w).alias("prev_v"),
