@@ -30,7 +30,7 @@ _CLASS = {name: "".join(re.escape(chr(c)) for c in range(256) if regex.match(nam
 LATIN_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"""
                .replace("{L}", _CLASS[r"\p{L}"]).replace("{N}", _CLASS[r"\p{N}"]).replace("{s}", _CLASS[r"\s"]))
 #: Entries after which a table of remembered results starts anew, to bound a worker's memory.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -263,21 +263,35 @@ class Codec:
             self.lines = spark.sparkContext.broadcast(file.read())
         self.pattern, self.block = pattern, block
 
-    def encode(self, text: Column) -> Column:
-        lines, pattern = self.lines, self.pattern
+    def _functions(self) -> tuple[Callable, Callable]:
+        """Encodes and decodes one text in a worker process."""
+        lines, pattern, block = self.lines, self.pattern, self.block
 
-        def ids(texts: pd.Series) -> pd.Series:
+        def encode(text: str) -> bytes:
             split, pieces = _coder(lines.value, pattern)
-            return texts.map(lambda t: b"".join(map(pieces.__getitem__, split(t))))
+            return b"".join(map(pieces.__getitem__, split(text)))
 
-        return F.pandas_udf(ids, "binary")(F.coalesce(text, F.lit("")))
+        def decode(ids: bytes) -> str:
+            text = _coder(lines.value, pattern)[1].transducer.text
+            blocks = (np.frombuffer(ids[i : i + 4 * block], "<u4").tolist() for i in range(0, len(ids), 4 * block))
+            return "".join(decode_stream(blocks, text))
+
+        return encode, decode
+
+    def encode(self, text: Column) -> Column:
+        encode, _ = self._functions()
+        return F.pandas_udf(lambda texts: texts.map(encode), "binary")(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column) -> Column:
-        lines, pattern, block = self.lines, self.pattern, self.block
+        _, decode = self._functions()
+        return F.pandas_udf(lambda ids: ids.map(decode), "string")(F.coalesce(ids, F.lit(b"")))
 
-        def texts(column: pd.Series) -> pd.Series:
-            text = _coder(lines.value, pattern)[1].transducer.text
-            blocks = lambda b: (np.frombuffer(b[i : i + 4 * block], "<u4").tolist() for i in range(0, len(b), 4 * block))
-            return column.map(lambda b: "".join(decode_stream(blocks(b), text)))
+    def round_trip(self, text: Column) -> Column:
+        """(ids, decoded): a text's ids and the text decoded from them, in one visit to a worker."""
+        encode, decode = self._functions()
+
+        def both(texts: pd.Series) -> pd.DataFrame:
+            ids = texts.map(encode)
+            return pd.DataFrame({"ids": ids, "decoded": ids.map(decode)})
 
-        return F.pandas_udf(texts, "string")(F.coalesce(ids, F.lit(b"")))
+        return F.pandas_udf(both, "ids binary, decoded string")(F.coalesce(text, F.lit("")))

@@ -47,10 +47,9 @@ def tokenised_documents(spark: SparkSession, data_dir: str, vocabulary: str | No
     ``vocabulary``: a rank file; by default the one in the folder that TOKENIZER_DIR names.
     """
     codec = bpe.Codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return (coded.withColumn("decoded", codec.decode(F.col("ids")))
-            .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+    return (read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("t"))
+            .select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256")))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

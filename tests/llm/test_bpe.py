@@ -62,3 +62,5 @@ def test_texts_match_the_library_and_decode(spark, ranks):
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode_ordinary(text), r.doc_id
         assert r.back == text
+    both = docs.select("doc_id", codec.round_trip(docs.text).alias("t")).collect()
+    assert all(r.t.decoded == (texts[r.doc_id] or "") for r in both)
