@@ -43,9 +43,9 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, token_ids, decodes): ids as little-endian 32-bit numbers, and
     whether they decode to the text."""
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    return coded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        "token_ids", (codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))).alias("decodes"))
+    coded = docs.withColumn("t", codec.round_trip(F.col("text")))
+    return coded.select("doc_id", "lang", "source", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+                        F.col("t.ids").alias("token_ids"), (F.col("t.decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
