@@ -116,6 +116,17 @@ def _read_batches(spark: SparkSession, root: str, table: str, paths: list[str],
     return reader.parquet(*paths)
 
 
+def rows_of_dates(spark: SparkSession, root: str, batches: dict[int, str], touched: DataFrame) -> DataFrame:
+    """Stored rows of the departure dates in ``touched``. Rows are stored by date, so no other
+    date's files are read; the dates themselves are few, one for each day on sale."""
+    rows = _read_batches(spark, root, "rows", _batch_paths(root, "rows", batches), LISTINGS)
+    dates = [r[0] for r in touched.select("departure_date").distinct().collect()]
+    wanted = F.col("departure_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        wanted = wanted | F.col("departure_date").isNull()
+    return rows.where(wanted).select(*LISTINGS.fieldNames())
+
+
 def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function that keeps a result equal to ``compute`` over all rows so far.
 
@@ -135,10 +146,9 @@ def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame]
             return
         attempt = uuid.uuid4().hex[:12]
         mine = {batch_id: attempt}
-        batch.write.parquet(_batch_paths(root, "rows", mine)[0])
-        stored = _read_batches(spark, root, "rows", _batch_paths(root, "rows", {**done, **mine}),
-                               LISTINGS).drop("batch_id", "attempt")
+        batch.write.partitionBy("departure_date").parquet(_batch_paths(root, "rows", mine)[0])
         touched = batch.select(*GROUP).distinct()
+        stored = rows_of_dates(spark, root, {**done, **mine}, touched)
         affected = stored.join(touched, _null_safe_keys(stored, touched, GROUP), "left_semi")
         compute(affected).write.parquet(_batch_paths(root, "result", mine)[0])
         touched.write.parquet(_batch_paths(root, "touched", mine)[0])
