@@ -1,7 +1,6 @@
 """Declared schemas of the input tables and of the stored stage outputs.
 
-Inputs are read with these schemas, never inferred, so a drifted file fails loudly at the scan
-instead of silently changing a type downstream.
+Inputs are read with these schemas, so a type never changes silently downstream.
 """
 
 from __future__ import annotations
@@ -38,6 +37,25 @@ LISTINGS = struct(
     ("ingested_at", TS),
 )
 
+# Titles of the listing export and the columns they become.
+LISTING_TITLES = {
+    "Operator": "operator",
+    "Route Number": "route_number",
+    "Departure Date": "departure_date",
+    "Departure Time": "departure_time",
+    "SRP Rank": "srp_rank_text",
+    "Is AC": "is_ac",
+    "Is Seater": "is_seater",
+    "Is Sleeper": "is_sleeper",
+    "Bus Type": "bus_type",
+    "Weighted Average Price": "price",
+    "Total Ratings": "rating",
+    "Number of Reviews": "reviews",
+    "Journey Duration (Min)": "duration_min",
+    "Available Seats": "available_seats",
+    "Total Seats": "total_seats",
+}
+
 FEED_TEXT_COLUMNS = [
     "operator", "route_number", "departure_date", "departure_time", "srp_rank_text",
     "is_ac", "is_seater", "is_sleeper", "bus_type", "price", "rating", "reviews",

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareband.functions import columns as C
 from fareband.sources import schema as S
 
 # Text that tabular readers treat as a missing value.
@@ -25,50 +26,51 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than the session has cores.
-
-    A small input stored as one row group is read by one task, and everything before the first
-    shuffle (all the text parsing) would run on one core. Large inputs already have many splits
-    and pass through untouched. Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def _from_text(text: Column, kind: T.DataType) -> Column:
+    """A text value as a column of ``kind``; NULL if it stands for a missing value or doesn't parse."""
+    value = F.when(~F.trim(text).isin(MISSING_TEXT), text)
+    if isinstance(kind, T.DoubleType):
+        return C.number_from_text(value)
+    if isinstance(kind, T.LongType):
+        return C.route_from_text(value)
+    if isinstance(kind, T.DateType):
+        return C.date_from_text(F.trim(value))
+    if isinstance(kind, T.TimestampType):
+        return F.coalesce(C.utc_timestamp_from_text(F.trim(value)), value.try_cast(kind))
+    return value
 
 
 def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw listing snapshots with the declared schema.
 
-    CSV is read as text and typed with ``try_cast``, so junk becomes NULL instead of failing the
-    scan. A file without ``source_row_id`` gets one from its row position.
+    Columns carry the schema's names or the titles of the listing export (``LISTING_TITLES``). A file
+    without one of them raises an error; only the row id and the two times may be absent. CSV is read
+    as text, so junk in a number or date becomes NULL instead of failing the scan. A file without
+    ``source_row_id`` gets ids in the order of its rows.
     """
-    if fmt == "parquet":
-        return spread(spark.read.schema(S.LISTINGS).parquet(path))
-    if fmt != "csv":
+    if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported listings format: {fmt}")
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for field in S.LISTINGS.fields:
-        if field.name not in text.columns:
-            continue
-        raw = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(raw.alias(field.name))
-        else:
-            cleaned = F.when(~F.trim(raw).isin(MISSING_TEXT), F.trim(raw))
-            cols.append(cleaned.try_cast(field.dataType).alias(field.name))
-    typed = text.select(*cols)
-    if "source_row_id" not in typed.columns:
-        typed = typed.withColumn("source_row_id", F.monotonically_increasing_id())
-    return typed.select(*[F.col(n) if n in typed.columns else F.lit(None).cast(t).alias(n)
-                          for n, t in ((f.name, f.dataType) for f in S.LISTINGS.fields)])
+    names = S.field_names(S.LISTINGS)
+    found = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)
+    if fmt == "parquet" and set(names) <= set(found.columns):
+        return spark.read.schema(S.LISTINGS).parquet(path)
+    found = found.withColumnsRenamed({t: n for t, n in S.LISTING_TITLES.items() if t in found.columns})
+    missing = [n for n in S.LISTING_TITLES.values() if n not in found.columns]
+    if missing:
+        raise ValueError(f"listings in {path} lack the columns " + ", ".join(missing))
+    if "source_row_id" not in found.columns:
+        found = found.withColumn("source_row_id", F.monotonically_increasing_id())
+    types = {f.name: f.dataType for f in found.schema.fields}
+    return found.select(*[
+        (F.lit(None).cast(f.dataType) if f.name not in types
+         else _from_text(F.col(f.name), f.dataType) if types[f.name] == T.StringType()
+         else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in S.LISTINGS.fields])
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The partner feed: every value text, exactly as delivered."""
-    return spread(spark.read.schema(S.LISTING_FEED).parquet(path))
+    return spark.read.schema(S.LISTING_FEED).parquet(path)
 
 
 def read_operators(spark: SparkSession, path: str) -> DataFrame:
@@ -133,11 +135,13 @@ class TableStore:
         return f"{self.root}/runs/{run_id}/{name}"
 
     def write(self, run_id: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write one table of a run. Rows of a partition are gathered first, into as many files as
+        their size needs, instead of one small file from every task."""
         path = self.run_path(run_id, name)
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", *map(F.col, partition_by)).write.partitionBy(*partition_by).parquet(path)
+        else:
+            df.write.parquet(path)
         return path
 
     def write_text(self, run_id: str, name: str, df: DataFrame) -> str:
