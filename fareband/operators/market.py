@@ -42,11 +42,15 @@ def _market_rows(normalized: DataFrame) -> DataFrame:
     )
 
 
-def operator_price_positioning(normalized: DataFrame, operators: DataFrame) -> DataFrame:
-    """Per operator: median ratio of its prices to the (route, date, product) market median."""
+def price_ratios(normalized: DataFrame) -> DataFrame:
+    """Operator and ratio to the (route, date, product) market median of every priced listing."""
     rows = _market_rows(normalized)
     market = exact_percentiles(rows, BLOCK, "price", {"market_median": 0.5})
-    ratios = rows.join(market, BLOCK).withColumn("ratio", F.col("price") / F.col("market_median"))
+    return rows.join(market, BLOCK).select("operator", (F.col("price") / F.col("market_median")).alias("ratio"))
+
+
+def operator_price_positioning(ratios: DataFrame, operators: DataFrame) -> DataFrame:
+    """Per operator: median of its :func:`price_ratios`, which are read several times: store them first."""
     per_op = ratios.groupBy("operator").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("ratio") > 1).cast("double")).alias("share_above"),

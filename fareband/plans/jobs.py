@@ -163,15 +163,23 @@ def pricing_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.brief_stage(spark, store, stages.as_of_from_listings(raw), BRIEF.top_k, FLAG)
 
 
+def _stored_pairs_and_flags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Comparables and flags from one run of the match."""
+    store, raw = _store(spark, "pairs_and_flags", data_dir), load_listings(spark, data_dir)
+    stages.match_stage(spark, raw, store, MATCH)
+    stages.flag_stage(spark, raw, store, MATCH.focal, FLAG)
+    return store.read("comparables", S.COMPARABLES), store.read("flags", S.FLAGS)
+
+
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     n = _normalized(spark, data_dir)
-    flags = _stored_flags(spark, data_dir)
-    return reporting.run_metrics(n, _peers(n), _pairs(n), flags, MATCH.focal)
+    pairs, flags = _stored_pairs_and_flags(spark, data_dir)
+    return reporting.run_metrics(n, _peers(n), pairs, flags, MATCH.focal)
 
 
 def thin_pool_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    n = _normalized(spark, data_dir)
-    return reporting.thin_pool_alerts(_stored_flags(spark, data_dir), _pairs(n))
+    pairs, flags = _stored_pairs_and_flags(spark, data_dir)
+    return reporting.thin_pool_alerts(flags, pairs)
 
 
 def route_flag_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,12 +203,9 @@ def match_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag from the stored summary of the match stage (run first when none is stored)."""
+    """Flag from the summary that :func:`match_stage` stored; an error if there is none."""
     store = _store(spark, "pipeline", data_dir)
-    raw = load_listings(spark, data_dir)
-    if store.latest_path("summary") is None:
-        stages.match_stage(spark, raw, store, MATCH)
-    stages.flag_stage(spark, raw, store, MATCH.focal, FLAG)
+    stages.flag_stage(spark, load_listings(spark, data_dir), store, MATCH.focal, FLAG)
     return store.read("flags", S.FLAGS).select(
         "source_row_id", "ctx_source_row_id", "pool_size", "price_diff_pct", "flag", "direction",
         "severity", "confidence", "load_factor_rounded", "is_top_rank")
@@ -296,7 +301,8 @@ def competitor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operator_price_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.operator_price_positioning(_normalized(spark, data_dir), load_operators(spark, data_dir))
+    store = _publish(spark, "operator_price_positioning", data_dir, {"ratios": market.price_ratios(_normalized(spark, data_dir))})
+    return market.operator_price_positioning(store.read("ratios"), load_operators(spark, data_dir))
 
 
 def segment_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,8 +369,8 @@ def listing_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows with reasons; the clean listings are written beside them."""
     raw = load_listings(spark, data_dir)
-    tagged = quality.with_reasons(normalize.normalize_listings(raw)).select("source_row_id", "reasons", "quarantined")
-    clean = raw.join(tagged.where(~F.col("quarantined")).select("source_row_id"), "source_row_id", "left_semi")
+    tagged = quality.with_reasons(normalize.normalize_listings(raw.withColumn("as_read", F.struct(*raw.columns))))
+    clean = tagged.where(~F.col("quarantined")).select("as_read.*")
     bad = tagged.where(F.col("quarantined")).select("source_row_id", "reasons")
     store = _publish(spark, "quarantine_invalid_listings", data_dir, {"quarantine": bad, "clean_listings": clean})
     return store.read("quarantine")
@@ -384,7 +390,8 @@ def exact_duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.latest_listing_state(load_listings(spark, data_dir))
+    """The stored state of every departure listing, after merging the snapshots that arrived since."""
+    return stages.state_stage(spark, load_listings(spark, data_dir), _store(spark, "latest_listing_state", data_dir))
 
 
 def departure_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

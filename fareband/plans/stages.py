@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareband.config import BriefConfig, FlagConfig, MatchConfig
 from fareband.functions import columns as C
 from fareband.operators import feed as feed_ops
-from fareband.operators import flagging, matching, normalize, reporting
+from fareband.operators import flagging, history, matching, normalize, reporting
 from fareband.sources import schema as S
 from fareband.sources.tables import TableStore, conform
 
@@ -85,6 +85,27 @@ def brief_stage(spark: SparkSession, store: TableStore, as_of: DataFrame,
     return written
 
 
+def state_stage(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
+    """Merge newly arrived snapshots into the stored state of every departure listing.
+
+    Snapshots count as new if ``ingested_at`` is later than all that the last committed run had
+    merged. The state and that time are published together, so a run stopped part-way is repeated
+    as a whole and counts no snapshot twice.
+    """
+    merged_until = store.read("merged_until").first()[0] if store.latest_path("merged_until") else None
+    if merged_until is None:
+        fresh, state = raw, history.latest_listing_state(raw)
+    else:
+        fresh = raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(merged_until)))
+        state = history.merge_state(store.read("state"), fresh)
+    latest = F.greatest(F.max(F.unix_micros("ingested_at")), F.lit(merged_until).cast("long"))
+    run_id = store.new_run_id()
+    store.write(run_id, "state", state.select(*history.STATE_COLUMNS))
+    store.write(run_id, "merged_until", fresh.agg(latest.alias("merged_until")))
+    store.commit(run_id)
+    return store.read("state")
+
+
 def daily_pricing_run(spark: SparkSession, raw: DataFrame, feed: DataFrame, store: TableStore,
                       as_of: DataFrame, match_cfg: MatchConfig = MatchConfig(),
                       flag_cfg: FlagConfig = FlagConfig(), k: int = BriefConfig.top_k) -> StageResult:

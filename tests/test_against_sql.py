@@ -12,6 +12,8 @@ from fareband.plans import jobs
 from tests.compare import assert_same, duck_result
 
 NAMES = reference_sql.available()
+#: Jobs that read what another job has stored.
+AFTER = {"flag_stage": jobs.match_stage}
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,4 +21,6 @@ NAMES = reference_sql.available()
 def test_job_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     expected = duck_result(data_dir, reference_sql.load(name))
+    if name in AFTER:
+        AFTER[name](spark, data_dir)
     assert_same(getattr(jobs, name)(spark, data_dir), expected)

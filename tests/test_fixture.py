@@ -60,6 +60,19 @@ def test_stats_breakdown_and_critical_order(spark):
     assert all(r.total_critical == 3 for r in top)
 
 
+def test_brief_request_states_counts_and_digest(spark):
+    _, flags = _flags(spark)
+    as_of = spark.sql("SELECT date'2026-03-05' AS as_of")
+    lines = [r.line for r in reporting.flag_lines(reporting.top_critical_flags(flags)).orderBy("position").collect()]
+    for k, shown in ((20, 3), (2, 2)):
+        row = reporting.brief_request(flags, as_of, k).first()
+        assert (str(row.as_of), row.shown_count, row.total_critical) == ("2026-03-05", shown, 3)
+        assert row.digest == "\n".join(lines[:shown])
+        assert row.digest in row.prompt and "05 Mar 2026" in row.prompt and f"{shown} of 3" in row.prompt
+    calm = reporting.brief_request(flags.where("flag = 'OK'"), as_of).collect()
+    assert [(r.shown_count, r.total_critical, r.digest) for r in calm] == [(0, 0, "")]
+
+
 def test_seconds_in_time_multiply_context_rows(spark):
     rows = [(1, 1, FOCAL, {}), (2, 1, FOCAL, dict(departure_time="10:00:30")), (3, 1, "A", {})]
     n = normalize.normalize_listings(fixture_rows(spark, rows))

@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareband.config import FlagConfig, MatchConfig
-from fareband.plans import stages
+from fareband.operators import history
+from fareband.plans import jobs, stages
 from fareband.sources import schema as S
-from fareband.sources.tables import TableStore
+from fareband.sources.tables import TableStore, load_feed, load_listings
 from tests.fixture_rows import FOCAL, ROWS, fixture_rows
 
 
@@ -36,6 +37,33 @@ def test_flag_stage_stops_without_a_summary(spark):
     assert store.committed_runs() == []
 
 
+def test_flag_job_stops_without_a_stored_summary(spark, sf001):
+    with pytest.raises(FileNotFoundError):
+        jobs.flag_stage(spark, sf001 + "/.")  # a folder name under which no summary was stored
+
+
+def test_state_merges_only_new_snapshots(spark, sf001):
+    raw, store = load_listings(spark, sf001), _store(spark)
+    middle = raw.select(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
+    stages.state_stage(spark, raw.where(F.unix_micros("ingested_at") <= middle), store)
+    # A run that stopped before its commit leaves nothing behind that counts.
+    store.write(store.new_run_id(), "state", raw.limit(5))
+    for _ in range(2):  # the second time nothing is new
+        state = stages.state_stage(spark, raw, store)
+        expected = history.latest_listing_state(raw).select(*state.columns)
+        assert state.count() == expected.count()
+        assert state.exceptAll(expected).count() == 0
+
+
+def test_dates_are_written_in_few_files(spark):
+    store = _store(spark)
+    rows = spark.range(0, 20_000, numPartitions=16).withColumn("day", F.col("id") % 5)
+    path = store.write(store.new_run_id(), "days", rows, partition_by=["day"])
+    files = spark.read.parquet(path).select("day", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 5
+    assert spark.read.parquet(path).count() == 20_000
+
+
 def test_flag_stage_rejects_a_malformed_summary(spark):
     store = _store(spark)
     run = store.new_run_id()
@@ -87,8 +115,6 @@ def test_brief_written_only_with_critical_flags(spark):
 
 
 def test_daily_run_combines_feed_and_listings(spark, sf001):
-    from fareband.sources.tables import load_feed, load_listings
-
     store = _store(spark)
     raw = load_listings(spark, sf001)
     result = stages.daily_pricing_run(spark, raw, load_feed(spark, sf001), store,
