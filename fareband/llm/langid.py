@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW, PARTS = 64, 16
+WINDOW, PARTS = 64, 64
 FOLD = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)), dtype=np.uint8)
 
 
@@ -143,8 +143,8 @@ def training_windows(docs: DataFrame, text: Column, lang: Column, per_language:
     """At most ``per_language`` documents of each language, the first by a hash of their text, each as
     ``windows`` evenly spaced pieces: a sample of bounded size.
 
-    The first are chosen within ``PARTS`` parts of a language before they are chosen among all of it, so
-    that the task which ranks a whole language gets a fixed number of rows at most."""
+    The first are chosen within ``PARTS`` groups of scan tasks before they are chosen among all rows, so
+    that no task ranks what all scan tasks found. How rows are grouped doesn't change the choice."""
     step = F.greatest(F.lit(1), F.floor(F.char_length(text) / windows)).cast("int")
     pieces = F.transform(F.sequence(F.lit(0), F.lit(windows - 1)), lambda i: F.substring(text, i * step + 1, F.lit(WINDOW)))
 
@@ -154,7 +154,7 @@ def training_windows(docs: DataFrame, text: Column, lang: Column, per_language:
 
     rows = (docs.where(lang.isNotNull() & text.rlike(r"\p{L}"))
             .select(lang.alias("lang"), F.xxhash64(text).alias("tie"), pieces.alias("pieces"))
-            .withColumn("part", F.pmod("tie", F.lit(PARTS))))
+            .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(PARTS))))
     return (first(first(rows, "lang", "part"), "lang")
             .select("lang", "tie", F.explode("pieces").alias("piece")).toPandas()
             .sort_values(["lang", "tie", "piece"], ignore_index=True))
