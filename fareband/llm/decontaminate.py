@@ -7,7 +7,9 @@ overlapping bands, and only where a band holds enough of them is the segment ali
 document, within the band, to count the edits.
 
 Benchmark items are cut into overlapping segments, so a long item is also found when only a part of
-it was copied.
+it was copied. Long segments allow for many edits but miss short quotes. So items are also cut into
+short pieces, so close together that every quote of ``SHORTEST`` bytes holds a whole piece. A piece
+counts only if that many bytes of the item around it are in the document.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 
 Q = 8
 SEGMENT, STEP = 100, 50
-#: Items below this many bytes are met by chance and are not searched for.
+#: Items and quotes below this many bytes are met by chance and are not searched for.
 SHORTEST = 40
+PIECE = 32
+PIECE_STEP = SHORTEST - PIECE + 1
 #: A-Z count as a-z and all white space as a space; places stay the same.
 FOLD = np.frombuffer(bytes(32 if i <= 32 else i + 32 if 65 <= i <= 90 else i for i in range(256)), dtype=np.uint8)
 SPREAD, TABLE_BITS = np.uint64(0x9E3779B97F4A7C15), 22
@@ -40,14 +44,17 @@ def slot(gram: np.ndarray) -> np.ndarray:
 class Segments:
     """Segments of benchmark items with an index of their q-grams."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edit_rate: float):
-        self.item, self.data = [], []
+    def __init__(self, items: list[tuple[int, bytes]], edit_rate: float, size: int = SEGMENT, step: int = STEP):
+        self.item, self.data, self.origin = [], [], []
         for item, text in items:
-            last = max(0, len(text) - SEGMENT)
+            last = max(0, len(text) - size)
             if len(text) >= SHORTEST:
-                for at in [*range(0, last, STEP), last] if last > STEP // 2 else [0]:
+                whole = FOLD[np.frombuffer(text, np.uint8)]
+                for at in [*range(0, last, step), last] if last > step // 2 else [0]:
                     self.item.append(item)
-                    self.data.append(FOLD[np.frombuffer(text[at : at + SEGMENT + (STEP // 2 if last <= STEP // 2 else 0)], np.uint8)])
+                    self.origin.append((whole, at))
+                    self.data.append(whole[at : at + size + (step // 2 if last <= step // 2 else 0)])
+        self.quote_edits = int(SHORTEST * edit_rate)
         self.size = np.array([len(d) for d in self.data], dtype=np.int64)
         self.edits = (self.size * edit_rate).astype(np.int64)
         self.needed = np.maximum(1, self.size - Q + 1 - self.edits * Q)
@@ -79,6 +86,22 @@ def align(segment: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[
     return int(cost[best]), low + best + len(segment)
 
 
+def quote(whole: np.ndarray, place: int, text: np.ndarray, end: int) -> tuple[int, int, np.ndarray]:
+    """(edits, end, part) of the best alignment of ``SHORTEST`` bytes or more of an item that hold its piece at
+    ``place``, which ends in ``text`` near ``end``."""
+    best = SHORTEST, end, whole[:0]
+    for at in range(max(0, place + PIECE - SHORTEST), min(place, len(whole) - SHORTEST) + 1):
+        part = whole[at : at + SHORTEST]
+        edits, stop = align(part, text, end - PIECE - place + at - Q, 2 * Q + 1)
+        if not edits:  # the quote may go on, up to the last part that holds the piece
+            after = text[stop : stop + min(place, len(whole) - SHORTEST) - at]
+            more = int(np.logical_and.accumulate(whole[at + SHORTEST :][: len(after)] == after).sum())
+            return 0, stop + more, whole[at : at + SHORTEST + more]
+        if edits < best[0]:
+            best = edits, stop, part
+    return best
+
+
 def passages(texts: list[bytes], segments: Segments) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of every segment found, places in bytes."""
     if not len(segments.gram):
@@ -119,12 +142,18 @@ def passages(texts: list[bytes], segments: Segments) -> Iterator[tuple[int, int,
             edits, one = int(segments.edits[s]), int(segments.edits[s]) + 1
             low = (b * 2 - shift) * one - SEGMENT * 4
             own = data[begin[t] : begin[t + 1] - Q]
-            found, end = align(segments.data[s], own, low - int(begin[t]) - edits, 2 * one + 2 * edits)
+            part = segments.data[s]
+            found, end = align(part, own, low - int(begin[t]) - edits, 2 * one + 2 * edits)
             if found > edits or (t, s, end) in done:
                 continue
             done.add((t, s, end))
+            if len(part) < SHORTEST:
+                edits = segments.quote_edits
+                found, end, part = quote(*segments.origin[s], own, end)
+                if found > edits:
+                    continue
             back = own[:end][::-1]
-            _, size = align(segments.data[s][::-1], back, 0, 1 + edits) if found else (0, len(segments.data[s]))
+            _, size = align(part[::-1], back, 0, 1 + edits) if found else (0, len(part))
             yield t, segments.item[s], max(0, end - size), min(end, len(own)), found
 
 
@@ -139,7 +168,7 @@ def _search(segments, id_col: str):
                     size += len(texts[to])
                     to += 1
                 merged: dict[tuple[int, int], list[list[int]]] = {}
-                for t, item, start, end, edits in sorted(passages(texts[at:to], segments.value)):
+                for t, item, start, end, edits in sorted(p for s in segments.value for p in passages(texts[at:to], s)):
                     known = merged.setdefault((t, item), [])
                     if known and start <= known[-1][1]:
                         known[-1] = [known[-1][0], max(end, known[-1][1]), max(edits, known[-1][2])]
@@ -159,7 +188,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(id, item_id, start, end, edits): the passages of ``docs`` that come from ``benchmark``.
 
     A passage matches a segment of an item with edits in at most ``edit_rate`` of its bytes; case and
-    kind of white space don't matter. ``start`` and ``end`` are code points; ``edits`` is the most in any segment of the
+    kind of white space don't matter. Verbatim quotes of ``SHORTEST`` bytes or more are found wherever in
+    an item they begin; edited ones if they hold a whole segment, as all of ``SEGMENT + STEP`` bytes do. ``start`` and ``end`` are code points; ``edits`` is the most in any segment of the
     passage. NULL and empty texts have no passages, nor have items with fewer than ``SHORTEST``
     bytes; repeated documents are reported as often as they occur, repeated items once per item_id. Without any item the
     result is empty.
@@ -175,8 +205,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     result = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        known = sorted((int(r.item_id), r.text.encode()) for r in rows)
+        # One edit at most in a piece: with two, chance would bring up far more places to align.
         segments = spark.sparkContext.broadcast(
-            Segments(sorted((int(r.item_id), r.text.encode()) for r in rows), edit_rate))
+            [Segments(known, edit_rate), Segments(known, min(edit_rate, 1.5 / PIECE), PIECE, PIECE_STEP)])
         found = texts.mapInPandas(_search(segments, id_col), f"id {id_type}, item_id long, start long, end long, edits long")
         result = found if result is None else result.unionAll(found)
     return result.withColumnRenamed("id", id_col)

@@ -61,3 +61,16 @@ def test_passages(spark):
         assert all(r.end - r.start == len(items[0][1]) and r.edits == 0 for r in got if r.doc_id == 62)
     assert decontaminate.benchmark_passages(df, bench.limit(0)).count() == 0
     assert decontaminate.benchmark_passages(df.limit(0), bench).count() == 0
+
+
+def test_short_quotes_from_every_start(spark):
+    rng = random.Random(4)
+    item, size = invented(rng, 60), decontaminate.SHORTEST
+    starts = range(len(item) - size + 1)
+    docs = [(at, f"0123456789 {item[at : at + size]} 9876543210") for at in starts]
+    docs += [(-1 - at, f"0123456789 {item[at : at + size - 6]} 9876543210") for at in starts]  # too short to count
+    got = decontaminate.benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                           spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(starts)
+    # Segments that begin or end just outside the quote match with an edit or two.
+    assert all(8 <= r.start <= 11 and 11 + size <= r.end <= 14 + size for r in got)
