@@ -27,8 +27,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A string with a digit, and the word before it.
-PLACED = r"(?<!\S)(?:([^\s0-9]{1,60}+)[\x20\t]{1,3}+)?((?=[^\s0-9]{0,60}+[0-9])[^\s]{4,60}+)(?!\S)"
+#: Groups of digits joined by spaces, brackets or hyphens, or else a string with a digit; before it the
+#: word that it follows, after it at most punctuation.
+PLACED = (r"(?<!\S)(?:[^\s0-9]{1,60}+[\x20\t]{1,3}+)?"
+          r"(?:[+(]{0,2}+[0-9]{1,30}+(?:[\x20()-]{1,3}+[0-9]{1,30}+){0,9}|(?=[^\s0-9]{0,60}+[0-9])\S{3,59}?[^\s.,;:!?)\]'\x22])"
+          r"(?=[.,;:!?)\]'\x22]{0,60}+(?!\S))")
+WORD_BEFORE = r"(?<!\S)([^\s0-9]{1,60}+)[\x20\t]{1,3}+"
 BLOCK = 256
 
 
@@ -55,15 +59,17 @@ def running_sums(values: Column) -> Column:
 
 
 def places(text: Column, pattern: str) -> Column:
-    """Array of (start, end, found) in code points for every match of a pattern, left to right."""
+    """Array of (start, end, found, ahead) for every match of a pattern, left to right: its place in code
+    points, the match, and up to 64 characters between the match before and this one."""
     def located(pieces: Column) -> Column:
         return bind(running_sums(F.transform(pieces, lambda p: p["gap"] + p["size"])), lambda sums: F.zip_with(
             pieces, sums, lambda p, s: F.struct((s + p["gap"]).alias("start"), (s + p["gap"] + p["size"]).alias("end"),
-                                                p["found"].alias("found"))))
+                                                p["found"].alias("found"), p["ahead"].alias("ahead"))))
 
     def pieces(found: Column) -> Column:
         return F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda g, m: F.struct(
-            F.char_length(g).cast("long").alias("gap"), F.char_length(m).cast("long").alias("size"), m.alias("found")))
+            F.char_length(g).cast("long").alias("gap"), F.char_length(m).cast("long").alias("size"), m.alias("found"),
+            F.right(g, F.lit(64)).alias("ahead")))
 
     return bind(bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pieces), located)
 
@@ -80,14 +86,15 @@ def _holds(kind: str, found: Column) -> Column:
 
 
 def fixed_forms(text: Column) -> Column:
-    """Array of (start, kind number, end, found) of all data in their fixed forms, in order."""
+    """Array of (start, kind number, end, found, ahead) of all data in their fixed forms, in order."""
     may = {"email": text.contains("@"), "phone": text.contains("+"), "ip": text.rlike(r"[0-9]\.[0-9]"),
            "card": text.rlike("[0-9][ -]?[0-9]")}
 
     def spans(number: int, kind: str) -> Column:
         all_places = places(F.when(may[kind], text).otherwise(""), PATTERNS[kind])
         return F.transform(F.filter(all_places, lambda s: _holds(kind, s["found"])), lambda s: F.struct(
-            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"), s["found"].alias("found")))
+            s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"), s["found"].alias("found"),
+            s["ahead"].alias("ahead")))
 
     return F.array_sort(F.concat(*[spans(number, kind) for number, kind in enumerate(KINDS)]))
 
@@ -100,8 +107,14 @@ def listed(spans: Column) -> Column:
 
 
 def shape(found: Column) -> Column:
-    """A string's form: 9 for a digit, a for a run of letters."""
-    return F.regexp_replace(F.regexp_replace(found, "[0-9]", "9"), r"\p{L}+", "a")
+    """A string's form: 9 for a digit, a for a run of letters. How groups of digits are joined doesn't count."""
+    joined = F.when(found.rlike(r"^[+\x20()0-9-]+$"), F.regexp_replace(found, "[^0-9]", "")).otherwise(found)
+    return F.regexp_replace(F.regexp_replace(joined, "[0-9]", "9"), r"\p{L}+", "a")
+
+
+def seed_shapes(found: Column) -> Column:
+    """A seed's form, and for a phone number also the form without the country's prefix."""
+    return F.array_distinct(F.array(shape(found), shape(F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20-]+(?=[(0-9])", ""))))
 
 
 def confident_patterns(occurrences: DataFrame, rounds: int = 3, least: float = 0.6, support: int = 5) -> DataFrame:
@@ -135,17 +148,17 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = stored(read.select(
         "row", "id", fixed_forms(text).alias("base"),
         places(F.when(text.rlike("[0-9]"), text).otherwise(""), PLACED).alias("placed")), "pii")
-    string = F.regexp_extract("p.found", r"(\S+)$", 1)
+    string = F.regexp_replace("p.found", "^" + WORD_BEFORE, "")
     start = F.col("p.end") - F.char_length(string)
-    # The last seed that begins before the string ends also tells whether the two overlap.
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("p.end")) & (b["end"] > start))
-    is_seed = F.exists("base", lambda b: (b["start"] == start) & (b["end"] == F.col("p.end")))
-    occurrences = (found.where(F.size("placed") > 0).select("row", "base", F.explode("placed").alias("p"))
-                   .select("row", start.alias("start"), F.col("p.end").alias("end"), string.alias("found"), shape(string).alias("shape"),
-                           F.lower(F.regexp_extract("p.found", r"^(\S+)\s", 1)).alias("before"),
-                           is_seed.alias("seed"), overlaps.alias("overlaps"))
-                   .where("seed or not overlaps"))
-    occurrences = stored(occurrences, "pii-strings")
+    others = (found.where(F.size("placed") > 0).select("row", "base", F.explode("placed").alias("p"))
+              .where(~overlaps & (F.char_length(string) >= 4))
+              .select("row", start.alias("start"), F.col("p.end").alias("end"), string.alias("found"), shape(string).alias("shape"),
+                      F.lower(F.regexp_extract("p.found", "^" + WORD_BEFORE, 1)).alias("before"), F.lit(False).alias("seed")))
+    seeds = (found.where(F.size("base") > 0).select("row", F.explode("base").alias("b"))
+             .select("row", "b.start", "b.end", "b.found", F.explode(seed_shapes(F.col("b.found"))).alias("shape"),
+                     F.lower(F.regexp_extract("b.ahead", WORD_BEFORE + "$", 1)).alias("before"), F.lit(True).alias("seed")))
+    occurrences = stored(others.unionByName(seeds), "pii-strings")
     trusted = confident_patterns(occurrences.select("before", "shape", "found", "seed"))
     more = (occurrences.where("not seed").join(trusted, ["before", "shape"], "left_semi").groupBy("row")
             .agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("more")))

@@ -57,3 +57,20 @@ def test_context_finds_more(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[50] == [(8, 4, 24)] and got[51] == []
     assert all(len(got[i]) == 1 for i in range(40))
+
+
+def test_context_of_identifiers_with_spaces(spark):
+    # Made-up phone numbers, and card numbers that only pass the checksum.
+    rng, rows = random.Random(8), []
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    for i in range(20):
+        digits = next(d for d in iter(lambda: "4" + number(15), "") if luhn(d))
+        rows.append((i, f"please call +1 ({number(3)}) {number(3)}-{number(4)}, or so"))
+        rows.append((100 + i, f"with card {digits[:4]} {digits[4:8]} {digits[8:12]} {digits[12:]}."))
+    more = {200: ("call ", "(788) 555-2942", " now"), 201: ("then call ", "788 555 2942", "."), 202: ("call ", "1 788-555-2942", ", yes"),
+            203: ("my card ", "4111 1111 1111 1112", "!"), 204: ("card ", "4111-1111-1111-1112", "")}
+    rows += [(i, "".join(parts)) for i, parts in more.items()] + [(205, "room 788 555 2942"), (206, "call 12 times")]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (ahead, found, _) in more.items():
+        assert got[i] == [(len(ahead), 4, len(ahead) + len(found))], more[i]
+    assert got[205] == [] and got[206] == []
