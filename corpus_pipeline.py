@@ -1,7 +1,8 @@
 """Token ids for training from raw documents, in stages.
 
 ``run`` writes every stage's result below the shared work folder and reads it back for the next one,
-so a lost executor repeats part of one stage only. Documents are told apart by their doc_id.
+so a lost executor repeats part of one stage only. The first stage gives every row a ``row_key``, by which
+the others tell rows apart: a doc_id can be NULL or repeated.
 """
 
 from __future__ import annotations
@@ -17,26 +18,33 @@ from fareband.llm.tables import read_table, stored
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents go that have no text to read: NULL, empty or without a letter."""
-    return langid.languages_of(docs, langid.fit(docs)).where("lang_pred <> 'und'").select(docs.columns)
+    """Documents go that have no text to read: NULL, empty or without a letter. The others get a row_key."""
+    known = langid.languages_of(docs, langid.fit(docs)).where("lang_pred <> 'und'")
+    return known.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
+
+
+def by_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``place``, unique and in the order of doc_id, rows without one last."""
+    return docs.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are equal but for white space, the longest stays."""
-    kept = exact_dedup.dedup_by_recipe(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = exact_dedup.dedup_by_recipe(by_id(docs), "place").where("kept").select("place.row_key")
+    return docs.join(kept, "row_key", "left_semi")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id stays."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    groups = simhash.near_duplicates(by_id(docs), "place")
+    kept = groups.where("place.row_key = component_id.row_key").select("place.row_key")
+    return docs.join(kept, "row_key", "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents go that contain a passage of the benchmark."""
-    found = decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(found, "leaks"), "doc_id", "left_anti")
+    found = decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"), "row_key").select("row_key").distinct()
+    return docs.join(stored(found, "leaks"), "row_key", "left_anti")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
