@@ -19,7 +19,11 @@ from fareband.llm.tables import read_table, stored
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents go that have no text to read: NULL, empty or without a letter. The others get a row_key."""
-    known = langid.languages_of(docs, langid.fit(docs)).where("lang_pred <> 'und'")
+    network = langid.fit(docs)
+    if network is None:  # no document names its language
+        known = docs.where(F.col("text").rlike(r"\p{L}"))
+    else:
+        known = langid.languages_of(docs, network).where("lang_pred <> 'und'")
     return known.select(*docs.columns, F.monotonically_increasing_id().alias("row_key"))
 
 

@@ -26,3 +26,8 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     rows = [(1, a), (1, a), (None, b), (None, c), (None, c), (None, d), (7, d), (9, d), (None, leak), (3, None)]
     left = after_stages(spark, tmp_path, [(*row, "en") for row in rows], corpus_pipeline.STAGES[:-1])
     assert left == sorted([(1, a), (None, b), (None, c), (7, d)], key=str)
+
+
+def test_without_any_language_label(spark, tmp_path):
+    rows = [(1, "some text", None), (2, "12 34", None), (3, None, None), (4, "", None), (5, "é", None)]
+    assert after_stages(spark, tmp_path, rows, corpus_pipeline.STAGES[:1]) == [(1, "some text"), (5, "é")]
