@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 
 def balanced_sample(labelled: DataFrame, label_col: str, text_col: str, per_label: int) -> tuple[DataFrame, dict[int, int]]:
-    """At most ``per_label`` rows of each label (0 and 1), the first by a hash of the text, and how many rows
-    each label has in all. Rows with another label or NULL are left out."""
+    """At most ``per_label`` texts of each label (0 and 1), the first by a hash of the text, and how many rows
+    each label has in all. Of a text's copies with the same label one is taken, the smallest by its other
+    columns. Rows with another label or NULL are left out."""
     known = labelled.where(F.col(label_col).isin(0, 1))
     totals = {int(r[0]): int(r[1]) for r in known.groupBy(label_col).count().collect()}
     order = Window.partitionBy(label_col).orderBy("_tie")
     # The texts follow only for the chosen hashes, so that no window sorts whole texts.
     ties = known.select(label_col, F.xxhash64(text_col).alias("_tie")).distinct()
     chosen = ties.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
-    return known.withColumn("_tie", F.xxhash64(text_col)).join(F.broadcast(chosen), [label_col, "_tie"]), totals
+    rows = known.withColumn("_tie", F.xxhash64(text_col)).join(F.broadcast(chosen), [label_col, "_tie"])
+    others = F.struct(*[c for c in labelled.columns if c != label_col])
+    return rows.groupBy(label_col, "_tie").agg(F.min(others).alias("_row")).select(label_col, "_tie", "_row.*"), totals
 
 
 def prior_shift(sampled: np.ndarray, totals: dict[int, int]) -> float:

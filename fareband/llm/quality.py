@@ -105,7 +105,7 @@ def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text",
         per_label: int = 2500) -> Machine:
     """A machine learned from at most ``per_label`` rows of each label (0 and 1). Without any labelled
     row every text gets the score 0.5."""
-    sample, totals = balanced_sample(labelled, label_col, text_col, per_label)
+    sample, totals = balanced_sample(labelled.select(label_col, text_col, size_col), label_col, text_col, per_label)
 
     def extracted(texts: pd.Series, sizes: pd.Series) -> pd.Series:
         slots = Hashed()

@@ -96,7 +96,7 @@ def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", p
     Half of the texts give the entries, the other half how the score depends on them. Without labelled
     texts the lexicon is empty and every score is low.
     """
-    sample, totals = balanced_sample(labelled, label_col, text_col, per_label)
+    sample, totals = balanced_sample(labelled.select(label_col, text_col), label_col, text_col, per_label)
     rows = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.pmod("_tie", F.lit(2)).alias("half"))
     of = {int(r[0]): int(r[1]) for r in rows.where("half = 0").groupBy("label").count().collect()}
     toxic, clean = of.get(1, 0), of.get(0, 0)
