@@ -88,20 +88,20 @@ def brief_stage(spark: SparkSession, store: TableStore, as_of: DataFrame,
 def state_stage(spark: SparkSession, raw: DataFrame, store: TableStore) -> DataFrame:
     """Merge newly arrived snapshots into the stored state of every departure listing.
 
-    Snapshots count as new if ``ingested_at`` is later than all that the last committed run had
-    merged. The state and that time are published together, so a run stopped part-way is repeated
-    as a whole and counts no snapshot twice.
+    Snapshots count as new if their ``source_row_id``, which rises with every row that arrives, is above
+    all that the last committed run had merged. The state and that number are published together, so a
+    run stopped part-way is repeated as a whole and counts no snapshot twice.
     """
-    merged_until = store.read("merged_until").first()[0] if store.latest_path("merged_until") else None
-    if merged_until is None:
+    merged_row = store.read("merged_row").first()[0] if store.latest_path("merged_row") else None
+    if merged_row is None:
         fresh, state = raw, history.latest_listing_state(raw)
     else:
-        fresh = raw.where(F.col("ingested_at") > F.timestamp_micros(F.lit(merged_until)))
+        fresh = raw.where(F.col("source_row_id") > merged_row)
         state = history.merge_state(store.read("state"), fresh)
-    latest = F.greatest(F.max(F.unix_micros("ingested_at")), F.lit(merged_until).cast("long"))
+    latest = F.greatest(F.max("source_row_id"), F.lit(merged_row).cast("long"))
     run_id = store.new_run_id()
     store.write(run_id, "state", state.select(*history.STATE_COLUMNS))
-    store.write(run_id, "merged_until", fresh.agg(latest.alias("merged_until")))
+    store.write(run_id, "merged_row", fresh.agg(latest.alias("merged_row")))
     store.commit(run_id)
     return store.read("state")
 

@@ -55,6 +55,17 @@ def test_state_merges_only_new_snapshots(spark, sf001):
         assert state.exceptAll(expected).count() == 0
 
 
+def test_state_merges_rows_that_arrived_at_the_same_time(spark):
+    store = _store(spark)
+    raw = fixture_rows(spark).withColumn("ingested_at", F.lit("2026-01-05 10:00:00").cast("timestamp"))
+    middle = raw.agg(F.percentile_approx("source_row_id", 0.5)).first()[0]
+    stages.state_stage(spark, raw.where(F.col("source_row_id") <= middle), store)
+    state = stages.state_stage(spark, raw, store)
+    expected = history.latest_listing_state(raw).select(*state.columns)
+    assert state.count() == expected.count()
+    assert state.exceptAll(expected).count() == 0
+
+
 def test_dates_are_written_in_few_files(spark):
     store = _store(spark)
     rows = spark.range(0, 20_000, numPartitions=16).withColumn("day", F.col("id") % 5)
