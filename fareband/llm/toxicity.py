@@ -100,10 +100,12 @@ def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", p
     rows = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.pmod("_tie", F.lit(2)).alias("half"))
     of = {int(r[0]): int(r[1]) for r in rows.where("half = 0").groupBy("label").count().collect()}
     toxic, clean = of.get(1, 0), of.get(0, 0)
+    # Few toxic texts can't repeat a word often; then the weight alone has to tell.
+    least_texts = max(min(4, 2 + toxic // 10), toxic // 200)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     found = (rows.where("half = 0").mapInPandas(_terms, "term string, clean long, toxic long")
              .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where(F.col("toxic") >= max(4, toxic // 200)).withColumn("weight", weight)
+             .where(F.col("toxic") >= least_texts).withColumn("weight", weight)
              .where(F.col("weight") >= least_weight)
              .orderBy(F.desc("weight"), F.desc("toxic"), "term").limit(entries).collect())
     weights: dict[str, float] = {}
