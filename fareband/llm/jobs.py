@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareband.llm import bpe, decontaminate, exact_dedup, langid, pii, quality, sharding, simhash, toxicity, url_filter
+from fareband.llm.learning import labelled_texts
 from fareband.llm.tables import bucket_of, new_folder, read_table
 
 SHARDS = 8
@@ -64,25 +65,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return langid.languages_of(docs.select("doc_id", "held_out", "text"), network).drop("text")
 
 
-def _with_labels(spark: SparkSession, data_dir: str, folds: int, held_out: int) -> tuple[DataFrame, DataFrame]:
-    """All documents, and those with labels that may be learned from."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", bucket_of("doc_id", folds) == held_out)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    return docs, docs.where("not held_out").select("doc_id", "text", "n_chars").join(labels, "doc_id")
+def _scored_by_labels(spark: SparkSession, data_dir: str, model, label: str, per_label: int, folds: int, held_out: int) -> DataFrame:
+    """All documents scored by a model learned from the labels of all but one fold."""
+    docs = (read_table(spark, data_dir, "documents").select("doc_id", "text", "n_chars")
+            .withColumn("held_out", bucket_of("doc_id", folds) == held_out))
+    sample, totals = labelled_texts(docs.where("not held_out").drop("held_out"), read_table(spark, data_dir, "labels"), label, per_label)
+    return (model.scored(docs, model.fit(sample, per_label=per_label, totals=totals))
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is of good quality, learned from labels in two of three folds."""
-    docs, labelled = _with_labels(spark, data_dir, 3, 1)
-    return (quality.scored(docs.select("doc_id", "held_out", "text", "n_chars"), quality.fit(labelled))
-            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+def quality_scores(spark: SparkSession, data_dir: str, per_label: int = 2500) -> DataFrame:
+    """How likely each document is of good quality, learned from at most ``per_label`` texts of each
+    label in two of three folds."""
+    return _scored_by_labels(spark, data_dir, quality, "quality", per_label, 3, 1)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, learned from labels in four of five folds."""
-    docs, labelled = _with_labels(spark, data_dir, 5, 0)
-    return (toxicity.scored(docs.select("doc_id", "held_out", "text"), toxicity.fit(labelled))
-            .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+def toxicity_scores(spark: SparkSession, data_dir: str, per_label: int = 4000) -> DataFrame:
+    """How likely each document is toxic, learned from at most ``per_label`` texts of each label in
+    four of five folds."""
+    return _scored_by_labels(spark, data_dir, toxicity, "toxic", per_label, 5, 0)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,10 +102,11 @@ class Machine:
 
 
 def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", size_col: str = "n_chars",
-        per_label: int = 2500) -> Machine:
+        per_label: int = 2500, totals: dict[int, int] | None = None) -> Machine:
     """A machine learned from at most ``per_label`` rows of each label (0 and 1). Without any labelled
-    row every text gets the score 0.5."""
-    sample, totals = balanced_sample(labelled.select(label_col, text_col, size_col), label_col, text_col, per_label)
+    row every text gets the score 0.5. ``totals``: how many rows each label has, where ``labelled`` is itself a
+    sample."""
+    sample, counted = balanced_sample(labelled.select(label_col, text_col, size_col), label_col, text_col, per_label)
 
     def extracted(texts: pd.Series, sizes: pd.Series) -> pd.Series:
         slots = Hashed()
@@ -119,7 +120,7 @@ def fit(labelled: DataFrame, label_col: str = "quality", text_col: str = "text",
     if rows:
         slots, labels = [np.frombuffer(f, "<i4").tolist() for f, _ in rows], np.array([label for _, label in rows])
         machine.train([(s[:-STATISTICS], s[-STATISTICS:]) for s in slots], labels)
-        machine.bias += prior_shift(labels, totals)
+        machine.bias += prior_shift(labels, totals or counted)
     return machine
 
 

@@ -71,7 +71,13 @@ class Lexicon:
                 spared.append((start, end))
             elif weight > best.get(start, 0.0):
                 best[start] = weight
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in spared)) if spared else sum(best.values())
+        total, upto, phrases = sum(best.values()), 0, iter(sorted(spared))
+        if spared:  # one sweep over words and phrases, both by their start
+            phrase = next(phrases, None)
+            for at in sorted(best):
+                while phrase and phrase[0] <= at:
+                    upto, phrase = max(upto, phrase[1]), next(phrases, None)
+                total -= best[at] if at < upto else 0.0
         return total / (text.count(" ") + 10) ** 0.5
 
 
@@ -90,13 +96,15 @@ def _terms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", per_label: int = 4000,
-        entries: int = 2000, least_weight: float = 2.5, enough: float = 3.5, exceptions: list[str] = EXCEPTIONS) -> Lexicon:
+        entries: int = 2000, least_weight: float = 2.5, enough: float = 3.5, exceptions: list[str] = EXCEPTIONS,
+        totals: dict[int, int] | None = None) -> Lexicon:
     """A lexicon of at most ``entries`` entries, learned from at most ``per_label`` texts of each label.
 
     Half of the texts give the entries, the other half how the score depends on them. Without labelled
-    texts the lexicon is empty and every score is low.
+    texts the lexicon is empty and every score is low. ``totals``: how many rows each label has, where
+    ``labelled`` is itself a sample.
     """
-    sample, totals = balanced_sample(labelled.select(label_col, text_col), label_col, text_col, per_label)
+    sample, counted = balanced_sample(labelled.select(label_col, text_col), label_col, text_col, per_label)
     rows = sample.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.pmod("_tie", F.lit(2)).alias("half"))
     of = {int(r[0]): int(r[1]) for r in rows.where("half = 0").groupBy("label").count().collect()}
     toxic, clean = of.get(1, 0), of.get(0, 0)
@@ -118,7 +126,7 @@ def fit(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text", p
     if other:
         x, y = np.array([r.x for r in other]), np.array([float(r.label) for r in other])
         lexicon.slope, lexicon.shift = _logistic(x, y)
-        lexicon.shift += prior_shift(y, totals)
+        lexicon.shift += prior_shift(y, totals or counted)
     return lexicon
 
 
