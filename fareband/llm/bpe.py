@@ -11,9 +11,10 @@ becomes a state when a text first reaches it, and is looked up from then on.
 from __future__ import annotations
 
 import base64
-import functools
+import contextlib
 import re
 import struct
+import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,8 +30,11 @@ _CLASS = {name: "".join(re.escape(chr(c)) for c in range(256) if regex.match(nam
           for name in (r"\s", r"\p{L}", r"\p{N}")}
 LATIN_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"""
                .replace("{L}", _CLASS[r"\p{L}"]).replace("{N}", _CLASS[r"\p{N}"]).replace("{s}", _CLASS[r"\s"]))
-#: Entries after which a table of remembered results starts anew, to bound a worker's memory.
-REMEMBERED = 400_000
+#: Entries after which a table of remembered results starts anew. An entry takes 100 to 250 bytes, so all
+#: tables of a worker together stay below about 150 MB whatever the texts.
+REMEMBERED = 100_000
+#: Seconds after its last task at which a worker drops its tables.
+KEPT_FOR = 5.0
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -119,7 +123,7 @@ class Transducer:
                         known = False
                     right_until = b
                 left_until = a
-            if len(self.fits) > REMEMBERED * 4:
+            if len(self.fits) > 2 * REMEMBERED:
                 self.fits.clear()
             self.fits[left << 32 | right] = known
         return known
@@ -169,7 +173,7 @@ class Transducer:
     def encode(self, piece: bytes, block: int = 4096) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.steps) > 2 * REMEMBERED:
+        if len(self.steps) > 3 * REMEMBERED:
             self._forget()
         ids, state, steps, ends, low = [], 0, self.steps, [0], (1 << self.NODE) - 1
         for byte in piece:
@@ -191,15 +195,20 @@ def packed(ids: list[int]) -> bytes:
 
 
 class Pieces(dict):
-    """Pieces seen before, with their ids as little-endian 32-bit numbers."""
+    """Pieces seen before, with their ids as little-endian 32-bit numbers. When the table is full, its
+    pieces move to ``older``, from which those still in use come back."""
 
     def __init__(self, transducer: Transducer):
-        self.transducer = transducer
+        self.transducer, self.older = transducer, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        found = self[piece] = packed(self.transducer.encode(piece.encode()))
+        found = self.older.get(piece)
+        if found is None:
+            found = packed(self.transducer.encode(piece.encode()))
+        self[piece] = found
         return found
 
 
@@ -244,18 +253,36 @@ def _splitter(pattern: str) -> Callable[[str], Iterator[str]]:
     return pieces
 
 
-@functools.lru_cache(maxsize=2)
-def _coder(lines: bytes, pattern: str) -> tuple[Callable[[str], Iterator[str]], Pieces]:
-    """Kept by each worker process, so that it compiles a vocabulary once."""
-    return _splitter(pattern), Pieces(Transducer(read_ranks(lines)))
+#: The vocabulary that this worker process has compiled, by its lines and pattern, and the timer that drops it.
+_compiled: dict[tuple[bytes, str], tuple[Callable[[str], Iterator[str]], Pieces]] = {}
+_timers: list[threading.Timer] = []
+
+
+@contextlib.contextmanager
+def coder(lines: bytes, pattern: str) -> Iterator[tuple[Callable[[str], Iterator[str]], Pieces]]:
+    """A compiled vocabulary for one task. It serves a worker's tasks one after the other and is dropped when no
+    task has used it for a while, so that later stages have the memory."""
+    while _timers:
+        _timers.pop().cancel()
+    found = _compiled.get((lines, pattern))
+    if found is None:
+        _compiled.clear()
+        found = _compiled[lines, pattern] = _splitter(pattern), Pieces(Transducer(read_ranks(lines)))
+    try:
+        yield found
+    finally:
+        _timers.append(threading.Timer(KEPT_FOR, _compiled.clear))
+        _timers[-1].daemon = True
+        _timers[-1].start()
 
 
 class Codec:
     """Column functions that encode and decode with the vocabulary in the file ``path``.
 
     ``encode`` gives the ids of a whole text as binary, four little-endian bytes each; ``decode``
-    gives the text back. NULL counts as empty, and an empty text has no ids. The vocabulary, a
-    file of about a megabyte, is sent to every executor once.
+    gives the text back. NULL counts as empty, and an empty text has no ids; each row is coded by itself, also
+    when it is repeated, and an empty table gives an empty result. The vocabulary, a file of about a megabyte,
+    is sent to every executor once.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT, block: int = 1 << 16):
@@ -263,35 +290,36 @@ class Codec:
             self.lines = spark.sparkContext.broadcast(file.read())
         self.pattern, self.block = pattern, block
 
-    def _functions(self) -> tuple[Callable, Callable]:
-        """Encodes and decodes one text in a worker process."""
+    def _over_batches(self, coded: Callable, kind: str) -> Callable:
+        """A column function of ``coded(values, encode, decode)`` for each batch of values."""
         lines, pattern, block = self.lines, self.pattern, self.block
 
-        def encode(text: str) -> bytes:
-            split, pieces = _coder(lines.value, pattern)
-            return b"".join(map(pieces.__getitem__, split(text)))
+        def over(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            with coder(lines.value, pattern) as (split, pieces):
+                text = pieces.transducer.text
 
-        def decode(ids: bytes) -> str:
-            text = _coder(lines.value, pattern)[1].transducer.text
-            blocks = (np.frombuffer(ids[i : i + 4 * block], "<u4").tolist() for i in range(0, len(ids), 4 * block))
-            return "".join(decode_stream(blocks, text))
+                def encode(value: str) -> bytes:
+                    return b"".join(map(pieces.__getitem__, split(value)))
 
-        return encode, decode
+                def decode(ids: bytes) -> str:
+                    blocks = (np.frombuffer(ids[i : i + 4 * block], "<u4").tolist() for i in range(0, len(ids), 4 * block))
+                    return "".join(decode_stream(blocks, text))
+
+                for values in batches:
+                    yield coded(values, encode, decode)
+
+        return F.pandas_udf(over, kind)
 
     def encode(self, text: Column) -> Column:
-        encode, _ = self._functions()
-        return F.pandas_udf(lambda texts: texts.map(encode), "binary")(F.coalesce(text, F.lit("")))
+        return self._over_batches(lambda texts, encode, _: texts.map(encode), "binary")(F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column) -> Column:
-        _, decode = self._functions()
-        return F.pandas_udf(lambda ids: ids.map(decode), "string")(F.coalesce(ids, F.lit(b"")))
+        return self._over_batches(lambda ids, _, decode: ids.map(decode), "string")(F.coalesce(ids, F.lit(b"")))
 
     def round_trip(self, text: Column) -> Column:
         """(ids, decoded): a text's ids and the text decoded from them, in one visit to a worker."""
-        encode, decode = self._functions()
-
-        def both(texts: pd.Series) -> pd.DataFrame:
+        def both(texts: pd.Series, encode: Callable, decode: Callable) -> pd.DataFrame:
             ids = texts.map(encode)
             return pd.DataFrame({"ids": ids, "decoded": ids.map(decode)})
 
-        return F.pandas_udf(both, "ids binary, decoded string")(F.coalesce(text, F.lit("")))
+        return self._over_batches(both, "ids binary, decoded string")(F.coalesce(text, F.lit("")))
