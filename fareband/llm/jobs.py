@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareband.llm import bpe, decontaminate, exact_dedup, langid, pii, quality, sharding, simhash, toxicity, url_filter
+from fareband.llm import bpe, clustering, decontaminate, embedding_dedup, exact_dedup, langid, pii, quality, sharding, simhash, toxicity, url_filter
 from fareband.llm.learning import labelled_texts
 from fareband.llm.tables import bucket_of, new_folder, read_table
 
@@ -92,3 +93,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("long").alias("n_" + kind)
     return found.select("doc_id", *[count(kind) for kind in pii.KINDS],
                         F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"), pii.listed(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its squared distance and the clusters' inertia."""
+    found, centroids = clustering.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids.tolist())]
+    # One row per cluster.
+    sizes = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sizes.agg(F.sum("cluster_inertia").alias("inertia"))
+    facts = (sizes.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster").crossJoin(F.broadcast(total)))
+    return found.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those with the same label; one of each group is kept."""
+    groups = embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    return groups.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
