@@ -103,19 +103,20 @@ def _null_safe_block(left: DataFrame, right: DataFrame, keys: list[str]) -> Colu
 
 
 def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig,
-                     scope: tuple[str, ...] = ()) -> DataFrame:
+                     scope: tuple[str, ...] = (), carried: tuple[str, ...] = ()) -> DataFrame:
     """Every focal row paired with each comparable peer.
 
     Same route, date and product (NULL matches NULL); |departure minute difference| <= window
     with no wrap at midnight; |duration difference| <= tolerance; |rating difference| rounded half
-    to even to 2 places <= window. A missing delta fails.
+    to even to 2 places <= window. A missing delta fails. ``carried`` names further columns of both
+    sides that the pairs keep, the peer's with the prefix ``peer_``.
     """
     width = _bucket_width(cfg)
     f = (
         focal.where(F.col("dep_min").isNotNull())
         .select(
             *scope, "source_row_id", *BLOCK, "srp_rank", "departure_time", "bus_type", "price", "rating",
-            "reviews", "dep_min", "duration_min",
+            "reviews", "dep_min", "duration_min", *carried,
             F.explode(
                 F.array(*[F.floor(F.col("dep_min") / width) + d for d in (-1, 0, 1)])
             ).alias("time_bucket"),
@@ -131,7 +132,7 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig,
             F.col("departure_time").alias("peer_departure_time"),
             F.col("duration_min").alias("peer_duration_min"), F.col("rating").alias("peer_rating"),
             F.col("reviews").alias("peer_reviews"), F.col("price").alias("peer_price"),
-            F.col("dep_min").alias("peer_dep_min"),
+            F.col("dep_min").alias("peer_dep_min"), *[F.col(c).alias(f"peer_{c}") for c in carried],
             F.floor(F.col("dep_min") / width).alias("time_bucket"),
         )
         .alias("p")
@@ -147,12 +148,13 @@ def comparable_pairs(focal: DataFrame, peers: DataFrame, cfg: MatchConfig,
         F.abs(F.col("f.dep_min") - F.col("p.peer_dep_min")).cast("int").alias("dep_delta"),
         F.abs(F.col("f.duration_min") - F.col("p.peer_duration_min")).alias("duration_delta"),
         C.round_half_even(F.abs(F.col("f.rating") - F.col("p.peer_rating")), 2).alias("rating_delta"),
+        *[F.col(f"f.{c}") for c in carried], *[F.col(f"p.peer_{c}") for c in carried],
     )
     return pairs.where(
         (F.col("dep_delta") <= F.lit(int(cfg.dep_window_min)))
         & (F.col("duration_delta") <= F.lit(float(cfg.duration_tolerance_min)))
         & (F.col("rating_delta") <= F.lit(float(cfg.rating_window)))
-    ).select(*scope, *PAIR_COLUMNS)
+    ).select(*scope, *PAIR_COLUMNS, *carried, *[f"peer_{c}" for c in carried])
 
 
 def exact_mean(c: str | Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fareband.config import BriefConfig, FlagConfig, MatchConfig
 from fareband.operators import (
-    approx, diagnostics, feed as feed_ops, flagging, history, market, matching, normalize,
-    quality, reporting,
+    approx, churn, diagnostics, estimate, feed as feed_ops, flagging, history, market, matching, normalize,
+    quality, reporting, timelines,
 )
 from fareband.plans import stages
 from fareband.session import work_folder
@@ -344,6 +344,29 @@ def band_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.band_sensitivity_sweep(_normalized(spark, data_dir), MATCH)
 
 
+def uncovered_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A market price for every focal row that has no comparables, learned from all competitor prices."""
+    n = _normalized(spark, data_dir)
+    store = _publish(spark, "uncovered_price_estimate", data_dir, {"price_cells": estimate.price_cells(n, MATCH.focal)})
+    return estimate.uncovered_price_estimate(store.read("price_cells"), _summary(n), n, MATCH.focal)
+
+
+def undercut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment a comparable rival listing became cheaper than a focal departure, and whose price did it."""
+    n = _normalized(spark, data_dir)
+    return timelines.undercut_alerts(n, _pairs(n), MATCH.focal)
+
+
+def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each focal departure's comparable listings change between re-flag days."""
+    return churn.pool_churn(_normalized(spark, data_dir), MATCH)
+
+
+def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices moved and seats sold after each kind of flag."""
+    return timelines.flag_outcomes(_stored_flags(spark, data_dir), _normalized(spark, data_dir), MATCH.focal)
+
+
 # Approximate statistics
 
 
