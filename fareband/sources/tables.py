@@ -18,8 +18,12 @@ from pyspark.sql import types as T
 from fareband.functions import columns as C
 from fareband.sources import schema as S
 
-# Text that tabular readers treat as a missing value.
-MISSING_TEXT = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
+# Text that stands for a missing value, exactly as written.
+MISSING_TEXT = ["", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"]
+# Quoted values can hold commas, line breaks and doubled quotes; nothing is trimmed. Files of a folder whose titles
+# differ from the first one's are an error, not read by position.
+CSV_OPTIONS = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "enforceSchema": False,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +32,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def _from_text(text: Column, kind: T.DataType) -> Column:
     """A text value as a column of ``kind``; NULL if it stands for a missing value or doesn't parse."""
-    value = F.when(~F.trim(text).isin(MISSING_TEXT), text)
+    value = F.when(~text.isin(MISSING_TEXT), text)
     if isinstance(kind, T.DoubleType):
         return C.number_from_text(value)
     if isinstance(kind, T.LongType):
@@ -40,32 +44,46 @@ def _from_text(text: Column, kind: T.DataType) -> Column:
     return value
 
 
-def read_listings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_listings(spark: SparkSession, path: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Raw listing snapshots with the declared schema.
 
-    Columns carry the schema's names or the titles of the listing export (``LISTING_TITLES``). A file
-    without one of them raises an error; only the row id and the two times may be absent. CSV is read
-    as text, so junk in a number or date becomes NULL instead of failing the scan. A file without
-    ``source_row_id`` gets ids in the order of its rows.
+    Columns are found by the titles of the listing export (``LISTING_TITLES``) or else by the schema's
+    names, wherever they stand; others are ignored. A file without one of them raises an error; only the row id
+    and the two times may be absent. CSV is read as text, so junk in a number or date becomes NULL
+    instead of failing the scan; other text stays as it is, but for ``MISSING_TEXT``. A file without
+    ``source_row_id`` gets ids in the order of its rows. ``strict`` stops with an error if a search rank has
+    no number before a ``/``, a missing one included.
+
+    A CSV file can have line breaks inside values, so one task reads a file: deliver large exports as many files.
     """
     if fmt not in ("parquet", "csv"):
         raise ValueError(f"unsupported listings format: {fmt}")
-    names = S.field_names(S.LISTINGS)
-    found = spark.read.parquet(path) if fmt == "parquet" else spark.read.option("header", True).csv(path)
-    if fmt == "parquet" and set(names) <= set(found.columns):
-        return spark.read.schema(S.LISTINGS).parquet(path)
-    found = found.withColumnsRenamed({t: n for t, n in S.LISTING_TITLES.items() if t in found.columns})
-    missing = [n for n in S.LISTING_TITLES.values() if n not in found.columns]
-    if missing:
-        raise ValueError(f"listings in {path} lack the columns " + ", ".join(missing))
-    if "source_row_id" not in found.columns:
-        found = found.withColumn("source_row_id", F.monotonically_increasing_id())
-    types = {f.name: f.dataType for f in found.schema.fields}
-    return found.select(*[
-        (F.lit(None).cast(f.dataType) if f.name not in types
-         else _from_text(F.col(f.name), f.dataType) if types[f.name] == T.StringType()
-         else F.col(f.name).cast(f.dataType)).alias(f.name)
-        for f in S.LISTINGS.fields])
+    found = spark.read.parquet(path) if fmt == "parquet" else spark.read.options(**CSV_OPTIONS).csv(path)
+    if fmt == "parquet" and set(S.field_names(S.LISTINGS)) <= set(found.columns) and not set(S.LISTING_TITLES) & set(found.columns):
+        out = spark.read.schema(S.LISTINGS).parquet(path)
+    else:
+        source = {n: t if t in found.columns else n for t, n in S.LISTING_TITLES.items()}
+        missing = [f"{n} ({t})" for t, n in S.LISTING_TITLES.items() if source[n] not in found.columns]
+        if missing:
+            raise ValueError(f"listings in {path} lack the columns " + ", ".join(missing))
+        types = {f.name: f.dataType for f in found.schema.fields}
+
+        def column(field: T.StructField) -> Column:
+            name = source.get(field.name, field.name)
+            if name not in types:
+                return F.monotonically_increasing_id() if field.name == "source_row_id" else F.lit(None).cast(field.dataType)
+            return (_from_text if types[name] == T.StringType() else Column.cast)(found[f"`{name}`"], field.dataType)
+
+        out = found.select(*[column(f).alias(f.name) for f in S.LISTINGS.fields])
+    if strict and (bad := out.where(C.srp_rank("srp_rank_text").isNull()).select("source_row_id", "srp_rank_text").first()):
+        raise ValueError(f"listing {bad.source_row_id} in {path} has no number before '/' in its search rank {bad.srp_rank_text!r}")
+    return out
+
+
+def read_listing_export(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """The row id and the 15 columns of a listing export in CSV files, in the order of its titles."""
+    return read_listings(spark, path, "csv", strict).select("source_row_id", *S.LISTING_TITLES.values()).withColumns(
+        {c: C.nan_to_null(c) for c in S.NUMERIC_COLUMNS})
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
