@@ -120,7 +120,7 @@ def flag_backfill(spark: SparkSession, raw: DataFrame, store: TableStore,
     run_id = store.new_run_id()
     store.write(run_id, "flag_backfill", counts.select(*BACKFILL_COLUMNS), partition_by=["as_of"])
     store.commit(run_id)
-    stored = store.read_partitions("flag_backfill", "as_of")
+    stored = store.read_partitions("flag_backfill", "as_of", counts)
     return stored.select(F.col("as_of").cast("date").alias("as_of"), *COUNTS)
 
 

@@ -73,7 +73,7 @@ def listing_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = store.new_run_id()
     store.write(run_id, "listings_normalized", table, partition_by=["departure_date"])
     store.commit(run_id)
-    return store.read("listings_normalized").select(*normalize.NORMALIZED_COLUMNS)
+    return store.read_written("listings_normalized", table)
 
 
 def competitor_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +463,7 @@ def unified_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = store.new_run_id()
     store.write(run_id, "unified_listings", table, partition_by=["departure_date"])
     store.commit(run_id)
-    return store.read("unified_listings").select(*feed_ops.UNIFIED_COLUMNS)
+    return store.read_written("unified_listings", table)
 
 
 def flag_backfill_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,9 +197,15 @@ class TableStore:
         check_schema(self.spark.read.parquet(path).schema, schema, name)
         return self.spark.read.schema(schema).parquet(path)
 
-    def read_partitions(self, name: str, column: str) -> DataFrame:
+    def read_written(self, name: str, like: DataFrame) -> DataFrame:
+        """The newest committed copy of a table with the columns of ``like``. A partitioned table without
+        rows has no files to take them from."""
+        return self.spark.read.schema(like.schema).parquet(self.latest_path(name)).select(*like.columns)
+
+    def read_partitions(self, name: str, column: str, like: DataFrame) -> DataFrame:
         """A table written in ``column`` partitions by several runs: each partition from the newest
-        committed run that wrote it, so rerunning some partitions replaces only those."""
+        committed run that wrote it, so rerunning some partitions replaces only those. Without any, an empty
+        table with the columns of ``like``."""
         fs = self._fs(self.root)
         newest: dict[str, str] = {}
         for run_id in self.committed_runs():
@@ -211,7 +217,7 @@ class TableStore:
                 if status.isDirectory() and part.startswith(f"{column}="):
                     newest[part] = status.getPath().toString()
         if not newest:
-            raise FileNotFoundError(f"no committed partitions of {name!r} under {self.root}")
+            return self.spark.createDataFrame([], like.schema)
         parts = []
         for part in sorted(newest):
             value = part.split("=", 1)[1]

@@ -31,6 +31,11 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def ingested(listings: DataFrame) -> DataFrame:
+    """The rows that the ingest stores."""
+    return normalize.normalize_listings(listings).select(*normalize.NORMALIZED_COLUMNS, "extracted_at", "ingested_at")
+
+
 def start_listing_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
                          files_per_batch: int = 1, available_now: bool = True):
     """Normalise each arriving snapshot and append it to the normalised table exactly once.
@@ -38,8 +43,7 @@ def start_listing_ingest(spark: SparkSession, landing_dir: str, out_dir: str, ch
     Normalisation is per row, so a late row needs no state. The file sink's commit log and the
     checkpoint make a restarted query resume after the last committed batch.
     """
-    rows = normalize.normalize_listings(listing_stream(spark, landing_dir, files_per_batch))
-    out = rows.select(*normalize.NORMALIZED_COLUMNS, "extracted_at", "ingested_at")
+    out = ingested(listing_stream(spark, landing_dir, files_per_batch))
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("departure_date"))
     return _trigger(writer, available_now).start(out_dir)
@@ -167,10 +171,14 @@ def start_group_refresh(spark: SparkSession, landing_dir: str, root: str,
     return _trigger(writer, available_now).start()
 
 
-def read_refreshed(spark: SparkSession, root: str) -> DataFrame:
-    """The current result: per group, the rows written by the newest committed batch touching it."""
+def read_refreshed(spark: SparkSession, root: str,
+                   compute: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The current result: per group, the rows written by the newest committed batch touching it; before the
+    first batch, what ``compute`` gives for no rows."""
     root = root.rstrip("/")
     done = committed_batches(spark, root)
+    if not done and compute:
+        return compute(spark.createDataFrame([], LISTINGS))
     touched = _read_batches(spark, root, "touched", _batch_paths(root, "touched", done))
     newest = touched.groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
     result = _read_batches(spark, root, "result", _batch_paths(root, "result", done))
