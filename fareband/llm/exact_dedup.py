@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareband.llm.heavy import join_groups
 from fareband.llm.tables import stored
 
 CHUNK_MIN, CHUNK_MAX = 1024, 16384
@@ -60,7 +61,7 @@ def dedup_by_recipe(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.flatten(F.transform("chunks", lambda c: identifier(c, hashes, bits))).alias("recipe"),
     ), "recipes")
     best = F.min(F.struct((-F.col("points")).alias("points"), "id", "row")).alias("best")
-    groups = recipes.groupBy("recipe").agg(best, F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    groups = stored(recipes.groupBy("recipe").agg(best, F.count("*").alias("group_size")), "recipe-groups")
+    return join_groups(recipes, groups, "recipe", "group_size").select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareband.llm.components import connected_components
+from fareband.llm.heavy import join_groups
 from fareband.llm.tables import stored
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -191,9 +192,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of_text = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "long")
     fps = stored(docs.select(F.col(id_col).alias("id"), of_text(F.coalesce(F.col(text_col), F.lit(""))).alias("fp")),
                  "fingerprints")
-    first = fps.groupBy("fp").agg(F.min("id").alias("first_id"))
+    first = fps.groupBy("fp").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     roots = connected_components(near_fingerprints(fps, max_bits))
     rooted = first.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_fp = rooted.join(lowest, "root").select("fp", "component_id")
-    return fps.join(of_fp, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    of_fp = stored(rooted.join(lowest, "root").select("fp", "copies", "component_id"), "fingerprint-groups")
+    return join_groups(fps, of_fp, "fp", "copies").select(F.col("id").alias(id_col), "fp", "component_id")
