@@ -74,3 +74,21 @@ def test_context_of_identifiers_with_spaces(spark):
     for i, (ahead, found, _) in more.items():
         assert got[i] == [(len(ahead), 4, len(ahead) + len(found))], more[i]
     assert got[205] == [] and got[206] == []
+
+
+def test_context_finds_secrets(spark):
+    # Made-up keys and passwords.
+    rng, rows, want = random.Random(9), [], {}
+    words = ["stone", "river", "lamp", "quiet", "orange", "window", "paper", "garden", "metal", "cloud"]
+    make = {"hex": lambda: ('token = "', "".join(rng.choices("0123456789abcdef", k=40)), '"'),
+            "password": lambda: ("password=", "".join(rng.choices("0123456789abcdef", k=18)), ""),
+            "prefix": lambda: ("", "QRZK" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16)), "")}
+    for i in range(240):
+        lead, secret, end = make[["hex", "password", "prefix"][i % 3]]()
+        ahead = " ".join(rng.choices(words, k=9)) + " " + lead
+        rows.append((i, ahead + secret + end + " " + " ".join(rng.choices(words, k=5))))
+        want[i] = (len(ahead), 4, len(ahead) + 40 - 22 * (i % 3 == 1) - 20 * (i % 3 == 2))
+    rows += [(300 + i, f"{rng.choice(words)} version {i}.0 of chapter{i} and 12th{i % 5}") for i in range(60)]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(want[i] in got[i] for i in want) >= 228
+    assert not any(got[i] for i in range(300, 360))
