@@ -4,7 +4,8 @@ Explicit rules decide first and label the URLs they fit. For all other URLs, eac
 a tree of templates: segments that vary (numbers, or many different values in one place) become
 wildcards. Branches of different hosts that look alike, having the same template and a similar share
 of blocked URLs, are merged, so that what is known of one host helps with the next. A template is rejected
-when its smoothed share of blocked URLs, drawn towards that of its parents, reaches ``threshold``.
+when its smoothed share of blocked URLs, drawn towards that of its parents, reaches ``threshold``. The tree grows
+as deep as labels tell branches apart.
 """
 
 from __future__ import annotations
@@ -36,11 +37,31 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def _one_level(tree: DataFrame, own: Column, on: bool, weight: float, variable: int) -> DataFrame:
+    """Branches one segment longer, with their purity. ``open``: whether they are to grow further, which ``on`` says
+    for all of them."""
+    places = tree.groupBy("host", "template").agg(
+        ((F.approx_count_distinct(own) >= variable) & (F.approx_count_distinct(own) * 2 > F.sum("n"))).alias("varies"))
+    segment = F.when(F.col("varies"), F.lit("*")).otherwise(own)
+    tree = (tree.join(places, ["host", "template"]).withColumn("template", F.concat("template", F.lit("/"), segment)).drop("varies"))
+    # A host's branch joins the branches of the same template unless its labels differ from theirs.
+    branches = tree.groupBy("host", "template").agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
+    merged = branches.groupBy("template").agg(F.sum("b").alias("all_b"), F.sum("l").alias("all_l"))
+    smoothed = lambda b, l: (F.col(b) + weight * F.col("purity")) / (F.col(l) + weight)
+    tree = tree.join(branches, ["host", "template"]).join(merged, "template").withColumn("purity", smoothed("all_b", "all_l"))
+    spread = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.greatest("l", F.lit(1)))
+    differs = F.abs(F.col("b") - F.col("purity") * F.col("l")) > 2 * spread * F.col("l")
+    disagree = (F.col("all_b") > 0) & (F.col("all_b") < F.col("all_l")) & (F.col("all_l") >= weight)
+    return (tree.withColumn("purity", F.when(differs, smoothed("b", "l")).otherwise(F.col("purity")))
+            .withColumn("open", F.lit(on) | disagree).drop("b", "l", "all_b", "all_l"))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
                depth: int = 2, threshold: float = 0.8, weight: float = 5.0, variable: int = 50) -> DataFrame:
     """(id, host, path, template, purity, rule, verdict) for every row; verdict is allow or block.
 
-    ``depth``: path segments in a template. ``weight``: how many labelled URLs a parent's share
+    ``depth``: path segments that every template has; a branch goes on to the next segment while its labelled URLs,
+    ``weight`` or more, disagree. ``weight``: how many labelled URLs a parent's share
     counts for. ``variable``: a segment with at least so many values, most of them rare, in one place is a
     wildcard. Rows with a NULL or odd URL have an empty host and path and are judged like a host of
     that name; repeated rows are returned as often as they occur. Without any labelled URL nothing is
@@ -54,34 +75,23 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     tree = (urls.groupBy("host", "shape")
             .agg(F.count("*").alias("n"), F.count("by_rule").alias("labelled"),
                  F.count_if(F.col("by_rule.verdict") == "block").alias("blocked"))
-            .withColumn("segments", F.split(F.expr("substring(shape, 2)"), "/", depth + 1))
-            .withColumn("t0", F.lit("")))
+            .withColumn("segments", F.split(F.expr("substring(shape, 2)"), "/")))
     tree = stored(tree, "url-shapes")
-    for level in range(1, depth + 1):
-        parent, own = f"t{level - 1}", F.get("segments", F.lit(level - 1))
-        places = tree.groupBy("host", parent).agg(
-            ((F.approx_count_distinct(own) >= variable) & (F.approx_count_distinct(own) * 2 > F.sum("n"))).alias("varies"))
-        segment = F.when(F.col("varies"), F.lit("*")).otherwise(own)
-        tree = (tree.join(places, ["host", parent])
-                .withColumn(f"t{level}", F.when(own.isNull(), F.col(parent)).otherwise(F.concat(parent, F.lit("/"), segment)))
-                .drop("varies"))
-    tree = stored(tree, "url-tree")
     total = tree.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
-    tree = tree.crossJoin(F.broadcast(total)).withColumn(  # one row
-        "purity", F.coalesce(F.col("b") / (F.col("l") + weight), F.lit(0.0))).drop("b", "l")
-    for level in range(1, depth + 1):
-        name = f"t{level}"
-        smoothed = lambda b, l: (F.col(b) + weight * F.col("purity")) / (F.col(l) + weight)
-        # A host's branch joins the branches of the same template unless its labels differ from theirs.
-        branches = tree.groupBy("host", name).agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l"))
-        merged = branches.groupBy(name).agg(F.sum("b").alias("all_b"), F.sum("l").alias("all_l"))
-        tree = tree.join(branches, ["host", name]).join(merged, name)
-        tree = tree.withColumn("purity", smoothed("all_b", "all_l"))
-        spread = F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.greatest("l", F.lit(1)))
-        differs = F.abs(F.col("b") - F.col("purity") * F.col("l")) > 2 * spread * F.col("l")
-        tree = tree.withColumn("purity", F.when(differs, smoothed("b", "l")).otherwise(F.col("purity")))
-        tree = tree.drop("b", "l", "all_b", "all_l")
-    judged = tree.select("host", "shape", F.col(f"t{depth}").alias("template"), "purity")
+    tree = tree.crossJoin(F.broadcast(total)).select(  # one row
+        "*", F.lit("").alias("template"), F.coalesce(F.col("b") / (F.col("l") + weight), F.lit(0.0)).alias("purity"),
+        F.lit(True).alias("open")).drop("b", "l")
+    level, done = 0, None
+    while True:
+        own = F.get("segments", F.lit(level))
+        growing = tree.where(F.col("open") & own.isNotNull())
+        ended = tree.where(~F.col("open") | own.isNull())
+        done = ended if done is None else done.unionByName(ended)
+        if growing.isEmpty():
+            break
+        level += 1
+        tree = stored(_one_level(growing, own, level < depth, weight, variable), "url-tree")
+    judged = done.select("host", "shape", "template", "purity")
     learned = F.when(F.col("purity") >= threshold, F.lit("block")).otherwise(F.lit("allow"))
     return urls.join(judged, ["host", "shape"]).select(
         F.col("id").alias(id_col), "host", "path", "template", "purity", F.col("by_rule.rule").alias("rule"),

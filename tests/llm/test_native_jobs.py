@@ -74,3 +74,14 @@ def test_url_verdicts(spark):
         assert want[3] in (None, r.verdict), (r, want)
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
+
+
+def test_url_verdicts_on_deep_paths(spark):
+    """Labels that differ only after the second segment, and deeper, give different verdicts."""
+    rules = [("bad.org/", "block"), ("good.org/", "allow")]
+    kinds = [("bad", "en/forum/casino"), ("good", "en/forum/news"), ("bad", "en/shop/a/b/c/pills"), ("good", "en/shop/a/b/c/books")]
+    rows = [(i, f"http://{host}.org/{path}/{i}") for i, (host, path) in enumerate(kinds * 40)]
+    wanted = {900 + i: ("block" if host == "bad" else "allow") for i, (host, _) in enumerate(kinds)}
+    rows += [(900 + i, f"http://new.com/{path}/7") for i, (_, path) in enumerate(kinds)]
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert {i: got[i] for i in wanted} == wanted and len(got) == len(rows)
