@@ -8,6 +8,7 @@ The focal operator and all bands take their defaults from :mod:`fareband.config`
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fareband.config import BriefConfig, FlagConfig, MatchConfig
 from fareband.operators import (
-    approx, churn, diagnostics, estimate, feed as feed_ops, flagging, history, market, matching, normalize,
-    quality, reporting, timelines,
+    approx, churn, diagnostics, estimate, feed as feed_ops, flagging, history, levels, market, matching, moves,
+    normalize, quality, reporting, timelines,
 )
 from fareband.plans import stages
 from fareband.session import work_folder
@@ -367,6 +368,42 @@ def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.flag_outcomes(_stored_flags(spark, data_dir), _normalized(spark, data_dir), MATCH.focal)
 
 
+def revenue_gap_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, revenue gained or lost by selling seats above or below the price of comparable buses."""
+    n = _normalized(spark, data_dir)
+    return timelines.revenue_gap_to_market(n, _summary(n), MATCH.focal)
+
+
+def price_follow_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which operator follows whose price changes, and how soon."""
+    store = _publish(spark, "price_moves", data_dir, {"moves": moves.price_moves(_normalized(spark, data_dir))})
+    moved = store.read("moves")
+    answers = _publish(spark, "price_answers", data_dir, {"answers": moves.price_answers(moved)}).read("answers")
+    return moves.price_follow_lag(moved, answers)
+
+
+def price_regime_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each listing's price level shifted, by how much, and whether it counts as lasting."""
+    return moves.price_regime_changes(_normalized(spark, data_dir), FLAG)
+
+
+def price_level_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, middle and high prices by route, product and departure date with all subtotals. The summaries behind
+    them are stored by date, for :func:`price_levels_between`."""
+    cells = levels.price_cells(_normalized(spark, data_dir))
+    store = _store(spark, "price_levels", data_dir)
+    run_id = store.new_run_id()
+    store.write(run_id, "price_cells", cells, partition_by=["departure_date"])
+    store.commit(run_id)
+    return levels.price_level_cube(store.read_written("price_cells", cells))
+
+
+def price_levels_between(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The same levels for a range of departure dates, from the summaries that :func:`price_level_cube` stored last."""
+    stored = levels.price_cells(_normalized(spark, data_dir))  # names and types only; listings aren't read
+    return levels.price_level_cube(_store(spark, "price_levels", data_dir).read_written("price_cells", stored), first, last)
+
+
 # Approximate statistics
 
 
