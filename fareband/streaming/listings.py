@@ -11,6 +11,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareband.config import FlagConfig, MatchConfig
 from fareband.operators import flagging, history, matching, normalize
@@ -120,18 +121,19 @@ def _read_batches(spark: SparkSession, root: str, table: str, paths: list[str],
     return reader.parquet(*paths)
 
 
-def rows_of_dates(spark: SparkSession, root: str, batches: dict[int, str], touched: DataFrame) -> DataFrame:
+def rows_of_dates(spark: SparkSession, root: str, batches: dict[int, str], touched: DataFrame,
+                  schema: StructType = LISTINGS) -> DataFrame:
     """Stored rows of the departure dates in ``touched``. Rows are stored by date, so no other
     date's files are read; the dates themselves are few, one for each day on sale."""
-    rows = _read_batches(spark, root, "rows", _batch_paths(root, "rows", batches), LISTINGS)
+    rows = _read_batches(spark, root, "rows", _batch_paths(root, "rows", batches), schema)
     dates = [r[0] for r in touched.select("departure_date").distinct().collect()]
     wanted = F.col("departure_date").isin([d for d in dates if d is not None])
     if None in dates:
         wanted = wanted | F.col("departure_date").isNull()
-    return rows.where(wanted).select(*LISTINGS.fieldNames())
+    return rows.where(wanted).select(*schema.fieldNames())
 
 
-def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame]):
+def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame], schema: StructType = LISTINGS):
     """A ``foreachBatch`` function that keeps a result equal to ``compute`` over all rows so far.
 
     Every result row depends only on rows of its own (route, date) group. Each micro-batch writes
@@ -152,7 +154,7 @@ def refresh_groups(spark: SparkSession, root: str, compute: Callable[[DataFrame]
         mine = {batch_id: attempt}
         batch.write.partitionBy("departure_date").parquet(_batch_paths(root, "rows", mine)[0])
         touched = batch.select(*GROUP).distinct()
-        stored = rows_of_dates(spark, root, {**done, **mine}, touched)
+        stored = rows_of_dates(spark, root, {**done, **mine}, touched, schema)
         affected = stored.join(touched, _null_safe_keys(stored, touched, GROUP), "left_semi")
         compute(affected).write.parquet(_batch_paths(root, "result", mine)[0])
         touched.write.parquet(_batch_paths(root, "touched", mine)[0])
@@ -172,13 +174,13 @@ def start_group_refresh(spark: SparkSession, landing_dir: str, root: str,
 
 
 def read_refreshed(spark: SparkSession, root: str,
-                   compute: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                   compute: Callable[[DataFrame], DataFrame] | None = None, schema: StructType = LISTINGS) -> DataFrame:
     """The current result: per group, the rows written by the newest committed batch touching it; before the
     first batch, what ``compute`` gives for no rows."""
     root = root.rstrip("/")
     done = committed_batches(spark, root)
     if not done and compute:
-        return compute(spark.createDataFrame([], LISTINGS))
+        return compute(spark.createDataFrame([], schema))
     touched = _read_batches(spark, root, "touched", _batch_paths(root, "touched", done))
     newest = touched.groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
     result = _read_batches(spark, root, "result", _batch_paths(root, "result", done))
