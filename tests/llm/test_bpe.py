@@ -64,3 +64,15 @@ def test_texts_match_the_library_and_decode(spark, ranks):
         assert r.back == text
     both = docs.select("doc_id", codec.round_trip(docs.text).alias("t")).collect()
     assert all(r.t.decoded == (texts[r.doc_id] or "") for r in both)
+
+
+def test_decoding_cuts_nothing_short():
+    """Whole, broken and forbidden characters come out alike wherever the stream of tokens is cut in blocks."""
+    text, rng = {i: bytes([i]) for i in range(256)}, random.Random(5)
+    odd = [0x41, 0x7F, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBF, 0xC0, 0xC2, 0xE0, 0xE2, 0xED, 0xEF, 0xF0, 0xF3, 0xF4, 0xF5, 0xFF]
+    samples = ["é€😀a".encode(), *[bytes(rng.choices(odd, k=rng.randint(1, 9))) for _ in range(4000)]]
+    for data in samples:
+        want = data.decode("utf-8", "replace")
+        for cut in range(len(data) + 1):
+            assert "".join(bpe.decode_stream(iter([list(data[:cut]), list(data[cut:])]), text)) == want, (data, cut)
+        assert "".join(bpe.decode_stream(iter([[b] for b in data]), text)) == want, data
