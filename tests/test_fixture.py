@@ -97,3 +97,46 @@ def test_rank_cutoff_uses_first_total_in_row_order(spark):
     _, summary = matching.match(n, CFG)
     flags = {r.source_row_id: r.is_top_rank for r in flagging.flag_prices(summary, n, FOCAL, FlagConfig()).collect()}
     assert flags == {1: False, 2: True, 3: False}
+
+
+# Flagged row -> action, edge of its band, smallest and largest change, one price level in the pool, priority.
+ACTIONS = {
+    34: ("REDUCE", 75.0, 425.0, 500.0, True, 1),
+    28: ("REDUCE", 575.0, 1425.0, 1500.0, True, 2),
+    20: ("INCREASE", 750.0, 350.0, 600.0, True, 3),
+    26: ("REDUCE", 1150.0, 300.0, 450.0, True, 4),
+    1: ("REDUCE", 805.0, 195.0, 300.0, False, 5),
+    15: ("REDUCE", 650.0, 50.0, 200.0, True, 6),
+    30: ("INCREASE", 850.0, 30.0, 180.0, True, 7),
+}
+
+
+def test_actions_match_the_worked_table(spark):
+    _, flags = _flags(spark)
+    got = {r.source_row_id: r for r in reporting.flag_actions(flags).collect()}
+    assert set(got) == set(ACTIONS)
+    for rid, expected in ACTIONS.items():
+        r = got[rid]
+        values = (r.action, r.band_edge, r.change_min, r.change_max, r.thin_pool, r.priority)
+        assert all(_eq(g, e) for g, e in zip(values, expected)), (rid, values)
+
+
+def test_headline_figures_of_the_worked_rows(spark):
+    n = normalize.normalize_listings(fixture_rows(spark))
+    pairs, flags = _flags(spark)
+    row = reporting.run_metrics(n, matching.competitor_pool(n, CFG), pairs, flags, FOCAL).first()
+    expected = (12, 23, 21, 18, 10, 250 / 3, 41.45, 7, 3)
+    assert all(_eq(g, e) for g, e in zip(row, expected)), row
+
+
+def test_thin_pools_by_their_reason(spark):
+    rows = [(1, 1, FOCAL, dict(price=1000.0)), (2, 1, "A", {}), (3, 1, "B", {}),
+            (4, 2, FOCAL, dict(price=1000.0)), (5, 2, "A", {}), (6, 2, "A", dict(departure_time="10:30:00", price=600.0)),
+            (7, 3, FOCAL, dict(price=1000.0)), (8, 3, "A", {}), (9, 3, "B", dict(price=600.0)),
+            (10, 4, FOCAL, dict(price=1000.0)), (11, 4, "A", {}),
+            (12, 5, FOCAL, {}), (13, 5, "A", {})]  # not critical
+    n = normalize.normalize_listings(fixture_rows(spark, rows))
+    pairs, summary = matching.match(n, CFG)
+    alerts = reporting.thin_pool_alerts(flagging.flag_prices(summary, n, FOCAL, FlagConfig()), pairs).collect()
+    assert {r.source_row_id: (r.reason, r.peer_operators, r.peer_min, r.peer_max) for r in alerts} == {
+        1: ("single_price", 2, 500.0, 500.0), 4: ("single_operator", 1, 500.0, 600.0), 10: ("both", 1, 500.0, 500.0)}
