@@ -82,6 +82,23 @@ def test_answers_at_the_limits(spark):
     assert got == {("a", "b"): 24.0, ("b", "c"): pytest.approx(0.001)}
 
 
+def test_few_rows_are_kept_for_many_answers(spark):
+    """Two operators whose made-up prices change every few minutes answer each other hundreds of times."""
+    start = dt.datetime(2026, 3, 1)
+    table = spark.createDataFrame(
+        [(1000 * every + i, f"every {every}", 1, dt.date(2026, 4, 1), "10:00", start + dt.timedelta(minutes=every * i), 100.0 + i % 2)
+         for every in (2, 7) for i in range(300)],
+        "source_row_id long, operator string, route_number long, departure_date date, departure_time string, extracted_at timestamp, price double")
+    answers = moves.price_answers(moves.price_moves(table))
+    counts = moves.answer_counts(answers)
+    lags = defaultdict(list)
+    for r in answers.where("same_way").collect():
+        lags[r.leader, r.follower].append(r.lag_h)
+    assert counts.count() < 40 < 400 < answers.count()
+    got = {tuple(r)[:2]: r.median_lag_h for r in moves.median_lags(answers, counts).collect()}
+    assert got == {pair: pytest.approx(statistics.median(found)) for pair, found in lags.items()}
+
+
 def test_shifts_equal_trying_every_split(spark, folder, series):
     distance = lambda side: sum(abs(p - statistics.median(side)) for p in side)
     want = {}
