@@ -16,8 +16,8 @@ from fareband.operators.matching import POOL
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two: its relative standard deviation is below 0.01.
+DISTINCT_LG_K = 14
 
 
 def approx_peer_median(pairs: DataFrame) -> DataFrame:
@@ -36,11 +36,17 @@ def approx_peer_median(pairs: DataFrame) -> DataFrame:
 
 
 def approx_distinct_departures(raw: DataFrame) -> DataFrame:
-    """Per (route, date): exact snapshot count, approximate distinct departures and operators."""
+    """Per (route, date): exact snapshot count, approximate distinct departures and operators.
+
+    The sketches start small and grow with the distinct values of their group, so the many quiet routes need little
+    memory. Their keys are hashed with a mark for each missing part, which a hash alone would skip.
+    """
+    departure = F.xxhash64(*DEPARTURE_KEY, *[F.col(k).isNull() for k in DEPARTURE_KEY])
+    distinct = lambda value: F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(DISTINCT_LG_K))).cast("long")
     return raw.groupBy("route_number", "departure_date").agg(
         F.count(F.lit(1)).cast("long").alias("snapshots"),
-        F.approx_count_distinct(F.struct(*DEPARTURE_KEY), DISTINCT_RSD).cast("long").alias("approx_departures"),
-        F.approx_count_distinct("operator", DISTINCT_RSD).cast("long").alias("approx_operators"),
+        distinct(departure).alias("approx_departures"),
+        distinct(F.when(F.col("operator").isNotNull(), F.xxhash64("operator"))).alias("approx_operators"),
     )
 
 

@@ -125,6 +125,16 @@ def test_approx_distinct_departures_within_bounds(spark, sf001):
             assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
 
 
+def test_distinct_count_sketches_of_quiet_routes_stay_small(spark):
+    """Sketches of a fixed size would take kilobytes for each of these made-up routes, which have one bus each."""
+    raw = spark.range(50).selectExpr("id AS route_number", "DATE'2026-04-01' AS departure_date", "IF(id = 0, NULL, 'a') AS operator",
+                                     "'10:00' AS departure_time")
+    got = approx.approx_distinct_departures(raw)
+    assert {(r.approx_departures, r.approx_operators) for r in got.where("route_number > 0").collect()} == {(1, 1)}
+    assert [(r.approx_departures, r.approx_operators) for r in got.where("route_number = 0").collect()] == [(1, 0)]
+    assert "hll_sketch_agg" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_approx_delta_quantiles_are_observed_values_near_their_rank(spark, sf001):
     n = normalize.normalize_listings(load_listings(spark, sf001))
     hist = diagnostics.tier1_delta_histogram(n, CFG).collect()
