@@ -33,6 +33,20 @@ def peer_intervals(normalized: DataFrame, cfg: MatchConfig) -> DataFrame:
     return best.where(F.col("_order") == F.col("_best")).withColumn("valid_until", F.lead("valid_from").over(by_day)).drop("_order", "_best")
 
 
+def _alike(focal: DataFrame, departures: DataFrame) -> DataFrame:
+    """One row for all snapshots of a departure that have the same peers, since they agree in all that is compared.
+
+    ``flagged`` lists the re-flag days from the first of these snapshots on: number ``i``, ``day`` and how many
+    ``snapshots`` there were by then.
+    """
+    compared = [*POOL, "dep_min", "duration_min", "rating"]
+    rest = [F.min(c).alias(c) for c in ("source_row_id", "srp_rank", "bus_type", "price", "reviews")]
+    alike = focal.groupBy(*compared).agg(*rest, F.collect_list("day").alias("on")).join(departures, POOL)
+    by_day = F.transform("days", lambda d, i: F.struct(i.alias("i"), d.alias("day"), F.size(F.filter("on", lambda o: o <= d)).alias("snapshots")))
+    none = F.lit(None).cast("int")
+    return alike.withColumns({"flagged": F.filter(by_day, lambda f: f["snapshots"] > 0), "valid_from": none, "valid_until": none})
+
+
 def _steps(rows: DataFrame, member: list[str], name: str, more: list[Column]) -> list[DataFrame]:
     """Per departure and day number ``i``: members of the pool, those that joined and those that left."""
     w = Window.partitionBy(*POOL, *member).orderBy("i")
@@ -42,31 +56,40 @@ def _steps(rows: DataFrame, member: list[str], name: str, more: list[Column]) ->
             seen.where("not stays").groupBy(*POOL, (F.col("i") + 1).alias("i")).agg(F.count("*").alias(f"{name}_left"))]
 
 
-def pool_churn(normalized: DataFrame, cfg: MatchConfig) -> DataFrame:
-    """One row per focal departure and re-flag day but its first, compared with the re-flag day before.
+def flag_days(normalized: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """(route, date, time, product, days): the re-flag days of each focal departure, as day numbers in order.
 
     A departure is re-flagged, from its first snapshot on, on each day on which any listing of its route and date was
-    seen. ``listings`` and ``operators`` count the pool's peers, ``_joined`` and ``_left`` those new or gone since;
+    seen.
+    """
+    seen = normalized.groupBy("route_number", "departure_date").agg(F.array_sort(F.collect_set(_day())).alias("seen"))
+    first = focal_listings(normalized, cfg.focal).dropna(subset=POOL).groupBy(*POOL).agg(F.min(_day()).alias("first"))
+    return first.join(seen, ["route_number", "departure_date"]).select(*POOL, F.filter("seen", lambda d: d >= F.col("first")).alias("days"))
+
+
+def daily_pools(normalized: DataFrame, departures: DataFrame, cfg: MatchConfig) -> DataFrame:
+    """The listings in each departure's pool on its re-flag day number ``i``, with their price and the number of
+    focal ``snapshots`` they were compared with. ``departures``: from :func:`flag_days`."""
+    focal = focal_listings(normalized, cfg.focal).dropna(subset=POOL).withColumn("day", _day())
+    peers = peer_intervals(normalized, cfg).withColumn("flagged", F.lit(None))
+    pairs = comparable_pairs(_alike(focal, departures), peers, cfg, carried=("flagged", "valid_from", "valid_until"))
+    since, until = F.col("peer_valid_from"), F.col("peer_valid_until")
+    daily = pairs.select(*POOL, *PEER, F.col("peer_price").alias("price"), F.inline(F.filter(
+        "flagged", lambda f: (f["day"] >= since) & (until.isNull() | (f["day"] < until)))))
+    return daily.groupBy(*POOL, "i", *PEER).agg(F.max("price").alias("price"), F.sum("snapshots").alias("snapshots"))
+
+
+def pool_churn(departures: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per focal departure and re-flag day but its first, compared with the re-flag day before.
+
+    ``departures`` and ``listings``: stored :func:`flag_days` and :func:`daily_pools`, which are read several times.
+    ``listings`` and ``operators`` count the pool's peers, ``_joined`` and ``_left`` those new or gone since;
     ``kept_before`` and ``kept_after`` are the median prices, on both days, of the listings that stayed and have a
     price on both: they differ only if prices moved, while ``peer_median`` also moves with the pool.
     """
-    focal = focal_listings(normalized, cfg.focal).withColumns({"valid_from": _day(), "valid_until": F.lit(None).cast("int")})
-    complete = F.lit(True)
-    for k in POOL:
-        complete = complete & F.col(k).isNotNull()
-    seen = normalized.groupBy("route_number", "departure_date").agg(F.array_sort(F.collect_set(_day())).alias("seen"))
-    departures = (focal.where(complete).groupBy(*POOL).agg(F.min("valid_from").alias("first")).join(seen, ["route_number", "departure_date"])
-                  .select(*POOL, F.filter("seen", lambda d: d >= F.col("first")).alias("days")))
-
-    pairs = comparable_pairs(focal, peer_intervals(normalized, cfg), cfg, carried=("valid_from", "valid_until"))
-    since, until = F.greatest("valid_from", "peer_valid_from"), F.col("peer_valid_until")
-    daily = (pairs.where(until.isNull() | (until > since)).join(departures, POOL)
-             .select(*POOL, *PEER, F.col("peer_price").alias("price"), F.posexplode(F.transform(
-                 "days", lambda d: (d >= since) & (until.isNull() | (d < until)))).alias("i", "valid")).where("valid"))
-    listings = daily.groupBy(*POOL, "i", *PEER).agg(F.max("price").alias("price"))
     operators = listings.groupBy(*POOL, "i", "peer_operator").agg(F.max("price").alias("price"))
     both = F.col("kept") & F.col("before").isNotNull() & F.col("price").isNotNull()
-    medians = daily.groupBy(*POOL, "i").agg(C.round_half_even(F.median("price"), 2).alias("peer_median"))
+    medians = listings.groupBy(*POOL, "i").agg(C.round_half_even(F.percentile("price", 0.5, F.col("snapshots")), 2).alias("peer_median"))
     facts = [medians, medians.select(*POOL, (F.col("i") + 1).alias("i"), F.col("peer_median").alias("previous_median")),
              *_steps(listings, PEER, "listings", [F.median(F.when(both, F.col("before"))).alias("kept_before"),
                                                   F.median(F.when(both, F.col("price"))).alias("kept_after")]),

@@ -360,7 +360,10 @@ def undercut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each focal departure's comparable listings change between re-flag days."""
-    return churn.pool_churn(_normalized(spark, data_dir), MATCH)
+    n = _normalized(spark, data_dir)
+    departures = _publish(spark, "flag_days", data_dir, {"departures": churn.flag_days(n, MATCH)}).read("departures")
+    pools = _publish(spark, "daily_pools", data_dir, {"pools": churn.daily_pools(n, departures, MATCH)}).read("pools")
+    return churn.pool_churn(departures, pools)
 
 
 def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from fareband.config import MatchConfig
-from fareband.operators import matching, normalize
+from fareband.operators import churn, matching, normalize
 from fareband.plans import backfill, jobs
 from fareband.sources.tables import load_listings
 
@@ -120,3 +120,14 @@ def test_price_estimates(spark, sf01):
     priced = [r for r in got.values() if r.price and r.price > 0 and r.route_number is not None and r.route_number in market]
     error = lambda expected: statistics.median(abs(r.price - expected(r)) / expected(r) for r in priced)
     assert error(lambda r: r.expected_price) < 0.8 * error(lambda r: statistics.median(market[r.route_number]))
+
+
+def test_repeated_snapshots_are_compared_once(spark):
+    """Three made-up snapshots of a bus, two of them on the first day, need one comparison with each rival."""
+    focal = spark.sql("""
+        SELECT id AS source_row_id, 1L AS route_number, DATE'2026-04-01' AS departure_date, '10:00' AS departure_time, 'ac' AS product_key,
+               600 AS dep_min, 300D AS duration_min, 4D AS rating, 1 AS srp_rank, 'AC' AS bus_type, 100D + id AS price, 90D AS reviews,
+               IF(id < 2, 10, 12) AS day FROM range(3)""")
+    departures = focal.select(*churn.POOL).distinct().selectExpr("*", "array(10, 11, 12) AS days")
+    [row] = churn._alike(focal, departures).collect()
+    assert [tuple(f) for f in row.flagged] == [(0, 10, 2), (1, 11, 2), (2, 12, 3)]
