@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,22 @@ def build_session(master: str | None = None, app_name: str = "fareband", **conf:
     return spark
 
 
+@contextmanager
+def compiled_parsing(spark: SparkSession) -> Iterator[None]:
+    """Keep the code that Spark generates for parsing wide rows short enough to be compiled.
+
+    The JVM interprets methods of more than 8,000 bytes, several times slower. With this limit Spark splits such a
+    step into many methods instead. Jobs and streams started inside keep it; the session gets its own value back.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareband.config import FlagConfig, MatchConfig
 from fareband.operators import feed as feed_ops
 from fareband.operators import flagging, history, matching, normalize
+from fareband.session import compiled_parsing
 from fareband.sources.tables import load_feed, load_listings
 from fareband.streaming import feed as feed_stream
 from fareband.streaming import listings as ls
@@ -112,6 +113,24 @@ def test_late_row_retracts_a_price_alert(spark):
     assert ls.read_refreshed(spark, root).count() == expected.count() == 0
 
 
+def test_refreshes_store_only_rows_that_count(spark):
+    """Made-up snapshots: one of the focal operator, a rival with enough reviews and one with too few."""
+    rows = [(1, 1, FOCAL, dict(price=100.0)), (2, 1, "Rival", dict(reviews=50.0)), (3, 1, "Other", dict(reviews=49.0))]
+    for job, want in ((ls.price_alerts_over(FOCAL), [1]), (ls.flags_over(MatchConfig(focal=FOCAL)), [1, 2])):
+        root = tempfile.mkdtemp(prefix="kept-")
+        fixture_rows(spark, rows).coalesce(1).write.parquet(f"{root}/landing/a")
+        ls.start_group_refresh(spark, f"{root}/landing/*/*.parquet", root, job).awaitTermination()
+        assert sorted(r.source_row_id for r in spark.read.parquet(f"{root}/{ls.KEPT}").collect()) == want
+
+
+def test_parsing_setting_is_given_back(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    with compiled_parsing(spark):
+        assert spark.conf.get(key) == "8000"
+    assert spark.conf.get(key) == before
+
+
 def test_hourly_counts_keep_late_rows(spark, sf001):
     raw = load_listings(spark, sf001)
     root = tempfile.mkdtemp(prefix="hourly-")
