@@ -65,14 +65,26 @@ def number_from_text(c: str | Column) -> Column:
 
 
 def is_true(c: str | Column) -> Column:
-    """A feature flag is true only for text that reads as a number equal to 1; never NULL."""
+    """A feature flag is true only for text that reads as a number equal to 1; never NULL.
+
+    The usual spellings are compared as text; only others are parsed.
+    """
     c = col(c)
-    return F.coalesce(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double") == F.lit(1.0)), F.lit(False))
+    parsed = F.coalesce(F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double") == F.lit(1.0)), F.lit(False))
+    return F.when(c.isin("1.0", "1"), F.lit(True)).when(c.isin("0.0", "0"), F.lit(False)).otherwise(parsed)
+
+
+def _plain_ranks(text: Column) -> tuple[Column, Column, Column]:
+    """Whether a text is just 'rank/total' without leading zeros, and both numbers. Most are, and need no pattern search."""
+    rank, total = (F.substring_index(text, "/", i).try_cast("int") for i in (1, -1))
+    plain = (F.concat(rank.cast("string"), F.lit("/"), total.cast("string")) == text) & (rank >= 0) & (total >= 0)
+    return plain, rank, total
 
 
 def srp_rank(c: str | Column) -> Column:
     """The first run of digits directly followed by '/', anywhere in the text."""
-    return F.regexp_extract(col(c), r"([0-9]+)/", 1).try_cast("int")
+    plain, rank, _ = _plain_ranks(col(c))
+    return F.when(plain, rank).otherwise(F.regexp_extract(col(c), r"([0-9]+)/", 1).try_cast("int"))
 
 
 def rank_and_total(c: str | Column) -> tuple[Column, Column]:
@@ -81,7 +93,8 @@ def rank_and_total(c: str | Column) -> tuple[Column, Column]:
     rank = F.regexp_extract(text, r"([0-9]+)/([0-9]+)", 1).try_cast("int")
     total = F.regexp_extract(text, r"([0-9]+)/([0-9]+)", 2).try_cast("int")
     ok = rank.isNotNull() & total.isNotNull()
-    return F.when(ok, rank), F.when(ok, total)
+    plain, plain_rank, plain_total = _plain_ranks(text)
+    return F.when(plain, plain_rank).when(ok, rank), F.when(plain, plain_total).when(ok, total)
 
 
 def departure_minutes(c: str | Column, strict: bool = False) -> Column:
