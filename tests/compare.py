@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql.streaming import DataStreamWriter
 
 TABLES = ["listings", "listing_feed", "operators"]
 
@@ -74,3 +75,15 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str] | None = None)
     for i, (ra, rb) in enumerate(zip(a, b)):
         if not all(_close(x, y) for x, y in zip(ra, rb)):
             raise AssertionError(f"row {i} differs:\n spark  {ra}\n duckdb {rb}")
+
+
+def limits_at_start(spark, monkeypatch) -> list[str]:
+    """A list that gets the session's limit on generated methods whenever a stream starts."""
+    found, start = [], DataStreamWriter.start
+
+    def noted(self, *args, **options):
+        found.append(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+        return start(self, *args, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "start", noted)
+    return found

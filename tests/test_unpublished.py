@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareband.operators import feed as feed_ops
+from fareband.sources.schema import LISTING_FEED, LISTINGS
 from fareband.sources.tables import load_feed, load_listings
 from fareband.streaming import unpublished
+from tests.compare import limits_at_start
 
 
 @pytest.mark.parametrize("name", ["sf001", "odd"])
@@ -53,3 +55,12 @@ def test_prices_at_the_limits(spark):
             (False, 1, *departure, start + 6 * hour, 10.0), (False, 2, *departure, start + 2 * hour, 8.0)]
     got = unpublished.unpublished_prices(spark.createDataFrame(rows, unpublished.PRICES)).collect()
     assert {r.line_id: r.site_price for r in got} == {2: 8.0, 3: 8.0}
+
+
+def test_stream_starts_with_compiled_parsing(spark, monkeypatch):
+    limits = limits_at_start(spark, monkeypatch)
+    root = tempfile.mkdtemp(prefix="unpublished-")
+    spark.createDataFrame([], LISTINGS).write.parquet(f"{root}/site/a")
+    spark.createDataFrame([], LISTING_FEED).write.parquet(f"{root}/feed/a")
+    unpublished.start_unpublished_prices(spark, f"{root}/site/*/*.parquet", f"{root}/feed/*/*.parquet", f"{root}/out").awaitTermination()
+    assert limits == ["8000"]
