@@ -230,4 +230,4 @@ def utc_timestamp_from_text(c: str | Column) -> Column:
 
 def feed_number(c: str | Column) -> Column:
     """A feed number: trimmed, thousands commas removed, a finite decimal; else NULL."""
-    return number_from_text(F.regexp_replace(F.trim(col(c)), ",", ""))
+    return number_from_text(F.replace(F.trim(col(c)), F.lit(","), F.lit("")))

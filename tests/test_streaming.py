@@ -11,9 +11,11 @@ from fareband.config import FlagConfig, MatchConfig
 from fareband.operators import feed as feed_ops
 from fareband.operators import flagging, history, matching, normalize
 from fareband.session import compiled_parsing
+from fareband.sources.schema import LISTING_FEED
 from fareband.sources.tables import load_feed, load_listings
 from fareband.streaming import feed as feed_stream
 from fareband.streaming import listings as ls
+from tests.compare import limits_at_start
 from tests.fixture_rows import FOCAL, fixture_rows
 
 
@@ -131,6 +133,15 @@ def test_parsing_setting_is_given_back(spark):
     assert spark.conf.get(key) == before
 
 
+def test_feed_stream_starts_with_compiled_parsing(spark, monkeypatch):
+    limits = limits_at_start(spark, monkeypatch)
+    root = tempfile.mkdtemp(prefix="feed-")
+    spark.createDataFrame([], LISTING_FEED).write.parquet(f"{root}/landing/a")
+    for q in feed_stream.start_feed_stream_ingest(spark, f"{root}/landing/*/*.parquet", root):
+        q.awaitTermination()
+    assert limits == ["8000", "8000"]
+
+
 def test_stored_rows_of_a_date_are_gathered(spark):
     """Made-up snapshots of one date arrive in several files and are stored in one."""
     root = tempfile.mkdtemp(prefix="gathered-")
