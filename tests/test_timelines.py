@@ -10,9 +10,11 @@ from collections import defaultdict
 import pytest
 
 from fareband.config import MatchConfig
-from fareband.operators import churn, matching, normalize
+from fareband.operators import churn, matching, normalize, timelines
 from fareband.plans import backfill, jobs
 from fareband.sources.tables import load_listings
+from tests.fixture_rows import FOCAL as FIXTURE_FOCAL
+from tests.fixture_rows import fixture_rows
 
 FOCAL = MatchConfig().focal
 
@@ -48,6 +50,14 @@ def test_undercuts_equal_a_replay(spark, folder):
     assert len(got) == len(set(got)) and set(got) == want and want
 
 
+def test_price_changes_are_merged_after_the_last_shuffle(spark):
+    rows = normalize.normalize_listings(fixture_rows(spark))
+    cfg = MatchConfig(focal=FIXTURE_FOCAL)
+    found = timelines.undercut_alerts(rows, matching.match(rows, cfg)[0], FIXTURE_FOCAL)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange")
+
+
 def test_flag_outcomes_equal_a_replay(spark, folder):
     rows, seen = {}, defaultdict(list)
     for r in listings(spark, folder):
